@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "1970-01-01 00:00:00"
+
+
+def epoch_ntz() -> Column:
+    """The Unix epoch as a ``timestamp_ntz`` literal."""
+    return F.lit(EPOCH_TEXT).cast("timestamp_ntz")
 
 # Epoch milliseconds accepted as candle times: years 1900 to 2200.
 _MIN_MS = -2_208_988_800_000
@@ -20,7 +25,7 @@ _MAX_MS = 7_258_118_400_000
 def epoch_millis_to_ntz(ms: Column) -> Column:
     """Epoch milliseconds (bigint) to a UTC ``timestamp_ntz``; NULL when out of range."""
     ok = ms.isNotNull() & (ms >= _MIN_MS) & (ms <= _MAX_MS)
-    return F.when(ok, F.timestamp_add("MILLISECOND", ms, EPOCH_NTZ))
+    return F.when(ok, F.timestamp_add("MILLISECOND", ms, epoch_ntz()))
 
 
 def iso_text_to_utc_ntz(text: Column) -> Column:
@@ -35,13 +40,13 @@ def iso_text_to_utc_ntz(text: Column) -> Column:
     instant = F.try_to_timestamp(with_zone)
     return F.when(
         instant.isNotNull(),
-        F.timestamp_add("MICROSECOND", F.unix_micros(instant), EPOCH_NTZ),
+        F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch_ntz()),
     )
 
 
 def ntz_micros(ts: Column) -> Column:
     """Microseconds since the epoch of a ``timestamp_ntz`` (as bigint)."""
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, ts)
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
 
 
 def interval_seconds(interval: Column) -> Column:

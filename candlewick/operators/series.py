@@ -87,10 +87,10 @@ def with_neighbours(df: DataFrame, idx: str, chunk: int, behind: int, ahead: int
     rows of a chunk are also copied into the next chunk (role 1) and the
     first ``ahead`` rows into the previous chunk (role 2).  A window
     partitioned by (keys, _chunk) and ordered by ``idx`` then sees every
-    own row's ``behind`` predecessors and ``ahead`` successors.
+    own row's ``behind`` predecessors and ``ahead`` successors.  The chunk
+    is widened to the neighbourhood when it is shorter.
     """
-    if behind > chunk or ahead > chunk:
-        raise ValueError("chunk must be at least as long as the neighbourhood")
+    chunk = max(chunk, behind, ahead, 1)
     i = F.col(idx)
     c = F.floor(i / F.lit(chunk)).cast("bigint")
     pos = i - c * F.lit(chunk)
