@@ -106,6 +106,11 @@ def with_neighbours(df: DataFrame, idx: str, chunk: int, behind: int, ahead: int
     )
 
 
+def assign_chunks(df: DataFrame, idx: str, chunk: int) -> DataFrame:
+    """Add ``_chunk``: chunks of ``chunk`` consecutive indices, no copied neighbours."""
+    return df.withColumn(CHUNK, F.floor(F.col(idx) / F.lit(max(chunk, 1))).cast("bigint"))
+
+
 def own_rows(df: DataFrame) -> DataFrame:
     """Drop the neighbour copies added by ``with_neighbours``."""
     return df.filter(F.col(ROLE) == 0).drop(ROLE)

@@ -55,7 +55,7 @@ def signal_frame(
     Adds ``short_ma``, ``long_ma`` (trailing means over prepared rows, NULL
     until a full frame), ``regime``, crossover ``signal``, the momentum
     ``call``, the look-ahead-free ``lagged_signal`` (previous row's call, ''
-    on the first row), cyclic ``label`` / ``action``, ``prev_close``,
+    on the first row), cyclic ``label`` / ``cycle_action``, ``prev_close``,
     ``prev_signal``, ``prev_cycle_action`` and, when ``ahead`` is 1,
     ``next_returns``.  Columns a caller does not select are pruned by the
     optimiser.  The result keeps ``_chunk`` for the account scan that follows.
@@ -77,7 +77,7 @@ def signal_frame(
         .withColumn("lagged_signal", F.coalesce(F.lag("call").over(w), F.lit("")))
         .withColumn("prev_close", F.lag("close").over(w))
         .withColumn("label", cycle_label(F.col("step")))
-        .withColumn("action", label_action(F.col("label")))
+        .withColumn("cycle_action", label_action(F.col("label")))
         .withColumn(
             "prev_cycle_action",
             F.when(F.col("step") > 0, label_action(cycle_label(F.col("step") - 1))),

@@ -67,7 +67,7 @@ def lagged_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cyclic_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The repeating five-step label schedule and its actions on prepared bars."""
-    return signals(spark, tables_dir).select(*KEYS, "open_time", "step", "label", "action")
+    return signals(spark, tables_dir).select(*KEYS, "open_time", "step", "label", F.col("cycle_action").alias("action"))
 
 
 def current_signals(spark: SparkSession, tables_dir: str) -> DataFrame:

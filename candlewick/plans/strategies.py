@@ -18,7 +18,7 @@ ACCOUNT = ("position", "executed", "units", "cash", "portfolio_value")
 
 def cyclic_account(sig: DataFrame, cash: float = 1000.0) -> DataFrame:
     """Trade the five-step schedule's action column."""
-    return PF.trade(sig, action_target(F.col("action")), cash)
+    return PF.trade(sig.withColumn("action", F.col("cycle_action")), action_target(F.col("cycle_action")), cash)
 
 
 def crossover_account(sig: DataFrame, cash: float = 1000.0) -> DataFrame:
