@@ -7,6 +7,7 @@ cluster).  The library never invents a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,16 +40,20 @@ def build_session(app_name: str = "candlewick", master: str | None = None, **con
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: results must land on storage that every
-    executor can reach.
+    On a cluster the setting is required, since results must land on storage
+    every executor can reach.  A local-mode session without one (a single
+    machine, as in tests) gets a fresh folder of its own.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder on shared storage"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder on shared storage"
+            )
+        d = tempfile.mkdtemp(prefix="candlewick-checkpoints-")
+        spark.sparkContext.setCheckpointDir(d)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
