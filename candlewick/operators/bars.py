@@ -42,6 +42,18 @@ def price_series(clean: DataFrame) -> DataFrame:
     return clean.select(*BAR_ID, finite_or_null(F.col("close")).alias("close"))
 
 
+def current_closes(bars: DataFrame) -> DataFrame:
+    """The price series of the current bars, reading only the columns it needs.
+
+    Same winner as ``clean_bars`` (latest ``ingested_at``, then larger
+    ``bar_id``), but the aggregate carries only the close, so the scan reads
+    six columns instead of all fifteen.
+    """
+    order = F.struct(F.col("ingested_at"), F.col("bar_id"))
+    cur = bars.groupBy(*BAR_ID).agg(F.max_by(F.col("close"), order).alias("close"))
+    return price_series(cur)
+
+
 def conflicting_bars(bars: DataFrame) -> DataFrame:
     """Keys delivered with at least two distinct finite closes (vendor restatements)."""
     fin = F.when(is_finite(F.col("close")), F.col("close"))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators import series as S
+from candlewick.session import materialize
 
 ACCOUNT_COLUMNS = ("position", "executed", "units", "cash", "portfolio_value")
 
@@ -46,6 +47,7 @@ def _account_scan(df: DataFrame, keys: Sequence[str], order: str, target: Column
     df = df.withColumn("_r0", F.product(growth(0)).over(run)).withColumn(
         "_r1", F.product(growth(1)).over(run)
     )
+    df = materialize(df)
     summ = df.groupBy(*keys, S.CHUNK).agg(
         F.max_by(F.col("_known"), F.col(order)).alias("_last_known"),
         F.max_by(F.col("_r0"), F.col(order)).alias("_p0"),

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.timefmt import interval_seconds, ntz_micros
+from candlewick.session import materialize
 
 CHUNK = "_chunk"
 ROLE = "_role"  # 0 own row, 1 copy of an earlier row, 2 copy of a later row
@@ -66,7 +67,7 @@ def add_row_index(
     """
     keys = list(keys)
     bcol = "_bucket"
-    b = df.withColumn(bcol, F.col(bucket) if isinstance(bucket, str) else bucket)
+    b = materialize(df.withColumn(bcol, F.col(bucket) if isinstance(bucket, str) else bucket))
     counts = b.groupBy(*keys, bcol).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(bcol).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -156,7 +157,7 @@ def running(
         summ_agg = F.max(F.col(value))
     else:
         raise ValueError(how)
-    scanned = df.withColumn("_local", local)
+    scanned = materialize(df.withColumn("_local", local))
     summ = scanned.groupBy(*keys, CHUNK).agg(summ_agg.alias("_summ"))
     prev = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry_expr = (

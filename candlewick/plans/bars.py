@@ -16,7 +16,7 @@ def current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.price_series(current_bars(spark, tables_dir))
+    return B.current_closes(read_table(spark, tables_dir, "bars"))
 
 
 def prepared(spark: SparkSession, tables_dir: str, window: int = 5) -> DataFrame:

@@ -64,6 +64,19 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/candlewick/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df):
+    """Compute ``df`` once and keep it in the checkpoint folder.
+
+    Used where one intermediate result feeds two branches of a plan (a
+    summary and the rows it is joined back to); without it Spark would
+    recompute everything upstream for each branch.  The reliable checkpoint
+    survives executor loss and keeps the partitioning, so later windows on
+    the same keys need no new shuffle.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def chunk_rows(spark: SparkSession) -> int:
     """Rows per series chunk (``candlewick.series.chunkRows``, default 65536)."""
     return int(spark.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
