@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.timefmt import ntz_micros
 from candlewick.operators import series as S
 from candlewick.session import materialize
 
@@ -85,7 +86,10 @@ def trade(
     entering = F.col("_entering")
     position = F.coalesce(F.col("_known"), entering).cast("int")
     prev_position = F.coalesce(F.col("_prev_known"), entering)
-    value = cash0 * F.col("_carry") * F.when(entering == 1, F.col("_r1")).otherwise(F.col("_r0"))
+    # carry * r, then cash: while flat, r repeats exactly, so the value stays
+    # bit-identical across chunk boundaries (the carry already holds the
+    # previous chunk's product)
+    value = cash0 * (F.col("_carry") * F.when(entering == 1, F.col("_r1")).otherwise(F.col("_r0")))
     return (
         scanned.join(summ, [*keys, S.CHUNK])
         .filter(F.col("_series_ok"))
@@ -110,3 +114,125 @@ def rejected_series(prepared: DataFrame, keys: Sequence[str] = ("symbol", "inter
 def final_values(account: DataFrame, keys: Sequence[str] = ("symbol", "interval"), order: str = "step") -> DataFrame:
     """Portfolio value on the last row of each series (an open position is valued, not sold)."""
     return account.groupBy(*keys).agg(F.max_by("portfolio_value", order).alias("final_value"))
+
+
+def _earliest_first(dd: Column, order: Column) -> Column:
+    """Ordering key: deeper drawdown first, then the earlier row."""
+    return F.struct(dd, -order)
+
+
+def drawdowns(
+    account: DataFrame,
+    keys: Sequence[str] = ("symbol", "interval"),
+    order: str = "step",
+    time_col: str = "open_time",
+) -> DataFrame:
+    """Deepest fall of ``portfolio_value`` below its running peak, per series.
+
+    The drawdown of a row is ``1 - value / peak`` with ``peak`` the highest
+    value up to that row.  For positive values ``1 - v / max(P, p)`` equals
+    ``max(1 - v / P, 1 - v / p)``, so given the peak ``P`` of all earlier
+    chunks, a chunk's deepest drawdown is the larger of its own (against its
+    own running peak) and ``1 - lowest / P``.  Each chunk is scanned once and
+    only a per-chunk summary is windowed per series; rows are never joined
+    back.  Ties go to the earliest trough; ``peak_time`` is the last bar at
+    the peak before the trough.  Series that never fall below a peak get a
+    drawdown of 0 and NULL peak and trough columns.
+
+    ``account`` holds chunked account rows as returned by ``trade``.
+    """
+    keys = list(keys)
+    run = S.chunk_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    v, at, t = F.col("portfolio_value"), F.col(order), F.col(time_col)
+    rows = (
+        account.select(*keys, S.CHUNK, order, time_col, "portfolio_value")
+        .withColumn("_peak", F.max(v).over(run))
+        .withColumn("_peak_time", F.max_by(t, F.struct(v, at)).over(run))
+        .withColumn("_dd", F.lit(1.0) - v / F.col("_peak"))
+    )
+    own = F.struct(
+        F.col("_dd").alias("dd"), at.alias("at"), t.alias("trough_time"), v.alias("trough_value"),
+        F.col("_peak").alias("peak_value"), F.col("_peak_time").alias("peak_time"),
+    )
+    summ = rows.groupBy(*keys, S.CHUNK).agg(
+        F.max_by(own, _earliest_first(F.col("_dd"), at)).alias("_own"),
+        F.min_by(F.struct(at.alias("at"), t.alias("time"), v.alias("value")), F.struct(v, at)).alias("_low"),
+        F.max(v).alias("_chunk_peak"),
+        F.max_by(t, F.struct(v, at)).alias("_chunk_peak_time"),
+        F.max_by(v, at).alias("_last_value"),
+    )
+    prev = Window.partitionBy(*keys).orderBy(S.CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    summ = summ.withColumn("_carried_peak", F.max("_chunk_peak").over(prev)).withColumn(
+        "_carried_peak_time", F.max_by("_chunk_peak_time", F.struct("_chunk_peak", S.CHUNK)).over(prev)
+    )
+    low, own_c, peak = F.col("_low"), F.col("_own"), F.col("_carried_peak")
+    carried = F.struct(
+        (F.lit(1.0) - low["value"] / peak).alias("dd"), low["at"].alias("at"),
+        low["time"].alias("trough_time"), low["value"].alias("trough_value"),
+        peak.alias("peak_value"), F.col("_carried_peak_time").alias("peak_time"),
+    )
+    carried_wins = peak.isNotNull() & (
+        (carried["dd"] > own_c["dd"]) | ((carried["dd"] == own_c["dd"]) & (carried["at"] < own_c["at"]))
+    )
+    best = F.when(carried_wins, carried).otherwise(own_c)
+    summ = summ.withColumn("_best", best)
+    out = summ.groupBy(*keys).agg(
+        F.max_by("_best", _earliest_first(F.col("_best.dd"), F.col("_best.at"))).alias("_b"),
+        F.max_by("_last_value", S.CHUNK).alias("final_value"),
+    )
+    fell = F.col("_b.dd") > 0
+    return out.select(
+        *keys,
+        F.col("_b.dd").alias("max_drawdown"),
+        *[F.when(fell, F.col(f"_b.{c}")).alias(c) for c in ("peak_value", "peak_time", "trough_value", "trough_time")],
+        "final_value",
+    )
+
+
+def turnover(
+    account: DataFrame,
+    keys: Sequence[str] = ("symbol", "interval"),
+    order: str = "step",
+    time_col: str = "open_time",
+) -> DataFrame:
+    """Executed orders and holding time per series, in one aggregate.
+
+    Orders alternate buy, sell, buy, ... from a flat start, so the total time
+    held is the sum of sell times minus the sum of buy times, plus the last
+    bar's time if a position is still open.  Holding is counted from the buy
+    bar to the sell bar (or to the last bar), in bars and in hours.
+    """
+    keys = list(keys)
+    executed, pos = F.col("executed"), F.col("position")
+    buy, sell = executed & (pos == 1), executed & (pos == 0)
+    micros = ntz_micros(F.col(time_col)).cast("decimal(38,0)")
+    at = F.col(order).cast("decimal(38,0)")
+
+    def held(x: Column) -> Column:
+        return F.sum(F.when(sell, x).when(buy, -x).otherwise(F.lit(0).cast("decimal(38,0)")))
+
+    agg = account.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_bars"),
+        F.count_if(executed).alias("n_orders"),
+        F.count_if(buy).alias("n_buys"),
+        F.count_if(sell).alias("n_sells"),
+        F.min(time_col).alias("first_time"),
+        F.max(time_col).alias("last_time"),
+        F.max_by(pos, F.col(order)).alias("_open"),
+        held(micros).alias("_held_micros"),
+        held(at).alias("_held_bars"),
+        F.max(micros).alias("_last_micros"),
+        F.max(at).alias("_last_at"),
+    )
+    is_open = F.col("_open") == 1
+    held_micros = F.col("_held_micros") + F.when(is_open, F.col("_last_micros")).otherwise(F.lit(0))
+    held_bars = F.col("_held_bars") + F.when(is_open, F.col("_last_at")).otherwise(F.lit(0))
+    span_days = F.timestamp_diff("MICROSECOND", F.col("first_time"), F.col("last_time")) / F.lit(86_400e6)
+    n_buys = F.col("n_buys")
+    return agg.select(
+        *keys, "n_bars", "n_orders", "n_buys", "n_sells", "first_time", "last_time",
+        span_days.alias("span_days"),
+        F.when(span_days > 0, F.col("n_orders") / span_days).alias("orders_per_day"),
+        F.when(n_buys > 0, held_bars.cast("double") / n_buys).alias("avg_hold_bars"),
+        F.when(n_buys > 0, held_micros.cast("double") / F.lit(3_600e6) / n_buys).alias("avg_hold_hours"),
+    )

@@ -159,3 +159,39 @@ def venue_accuracy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .select("venue", "n_series", "correct", "total", "accuracy", "mean_final_value")
     )
+
+
+def _accounts(spark: SparkSession, tables_dir: str, cash: float):
+    s = signals(spark, tables_dir)
+    return [
+        ("cyclic", cyclic_account(s, cash)),
+        ("crossover", crossover_account(s, cash)),
+        ("momentum", momentum_account(s, cash)),
+    ]
+
+
+def _per_strategy(spark: SparkSession, tables_dir: str, cash: float, measure) -> DataFrame:
+    parts = [measure(acc).select(F.lit(name).alias("strategy"), "*") for name, acc in _accounts(spark, tables_dir, cash)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def max_drawdown(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:
+    """Deepest fall of each strategy's account below its running peak, per series.
+
+    Ranks the cyclic, crossover and momentum strategies by risk as well as by
+    final value: ``max_drawdown`` is the largest ``1 - value / peak`` along
+    the series, with the peak and trough it was measured between.
+    """
+    return _per_strategy(spark, tables_dir, cash, PF.drawdowns)
+
+
+def strategy_turnover(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:
+    """Executed orders per day and average holding time per series and strategy.
+
+    A strategy that trades many times a day and holds for a bar or two is
+    mostly trading on noise; this shows which series and strategies do.
+    """
+    return _per_strategy(spark, tables_dir, cash, PF.turnover)

@@ -130,3 +130,45 @@ def trade(rows, actions, cash0=1000.0):
 
 def upper(sig):
     return "BUY" if sig == "buy" else "SELL" if sig == "sell" else "HOLD"
+
+
+def drawdown(rows):
+    """Deepest 1 - value / running peak; earliest trough wins, peak is the last bar at the peak.
+
+    The loop in ``trade`` values a buy bar as (cash / px) * px, which can
+    differ from the cash by a few units in the last place; values equal up to
+    such rounding count as ties here.
+    """
+    tol = 1e-12
+    best = dict(max_drawdown=0.0, peak_value=None, peak_time=None, trough_value=None, trough_time=None)
+    peak, peak_time = None, None
+    for r in rows:
+        v = r["portfolio_value"]
+        if peak is None or v >= peak * (1 - tol):
+            peak, peak_time = v if peak is None else max(peak, v), r["open_time"]
+        dd = 1 - v / peak
+        if dd > best["max_drawdown"] + tol:
+            best = dict(max_drawdown=dd, peak_value=peak, peak_time=peak_time,
+                        trough_value=v, trough_time=r["open_time"])
+    return dict(best, final_value=rows[-1]["portfolio_value"])
+
+
+def turnover(rows):
+    """Orders and holding spells walked bar by bar."""
+    buys = [i for i, r in enumerate(rows) if r["executed"] and r["position"] == 1]
+    sells = [i for i, r in enumerate(rows) if r["executed"] and r["position"] == 0]
+    spells, held_bars, held_hours = [], 0, 0.0
+    for b in buys:
+        after = [s for s in sells if s > b]
+        end = after[0] if after else len(rows) - 1
+        held_bars += end - b
+        held_hours += (rows[end]["open_time"] - rows[b]["open_time"]).total_seconds() / 3600
+        spells.append((b, end))
+    span = (rows[-1]["open_time"] - rows[0]["open_time"]).total_seconds() / 86400
+    n_orders = len(buys) + len(sells)
+    return dict(
+        n_bars=len(rows), n_orders=n_orders, n_buys=len(buys), n_sells=len(sells),
+        span_days=span, orders_per_day=n_orders / span if span > 0 else None,
+        avg_hold_bars=held_bars / len(buys) if buys else None,
+        avg_hold_hours=held_hours / len(buys) if buys else None,
+    )

@@ -118,6 +118,25 @@ def test_backtests_with_chunk_boundaries(spark, case, small_chunks, kind):
     _compare(got, want, KEY, ["position", "executed", "units", "cash", "portfolio_value"])
 
 
+@pytest.mark.parametrize("kind", ["cyclic", "crossover", "momentum"])
+def test_drawdown_and_turnover_with_chunk_boundaries(spark, case, small_chunks, kind):
+    d, ser = case
+    dd = PT.max_drawdown(spark, d).filter(f"strategy = '{kind}'").toPandas()
+    to = PT.strategy_turnover(spark, d).filter(f"strategy = '{kind}'").toPandas()
+    dd = dd.astype(object).where(dd.notna(), None)
+    want_dd, want_to = [], []
+    for (sym, itv), rows in ser.items():
+        bt = _backtest(rows, kind)
+        if bt:
+            want_dd.append(dict(brute.drawdown(bt), symbol=sym, interval=itv))
+            want_to.append(dict(brute.turnover(bt), symbol=sym, interval=itv))
+    _compare(dd, want_dd, ["symbol", "interval"],
+             ["max_drawdown", "peak_value", "peak_time", "trough_value", "trough_time", "final_value"])
+    _compare(to, want_to, ["symbol", "interval"],
+             ["n_bars", "n_orders", "n_buys", "n_sells", "span_days", "orders_per_day",
+              "avg_hold_bars", "avg_hold_hours"])
+
+
 def test_momentum_scores(spark, case):
     d, ser = case
     got = PT.momentum_scores(spark, d).toPandas()
