@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.text import action_target
+from candlewick.functions.text import CYCLE_LABELS, action_target
 from candlewick.operators import notes as N
 from candlewick.operators import portfolio as PF
 from candlewick.operators import signals as SG
@@ -53,3 +53,22 @@ def note_driven_backtest(spark: SparkSession, tables_dir: str, cash: float = 100
         "symbol", "interval", "open_time", "close", "note_id", "action",
         "position", "executed", "units", "cash", "portfolio_value",
     )
+
+
+def label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each label, as written, among a desk's notes of each week.
+
+    Shows when a desk changes its vocabulary (new spellings, lower case, no
+    label).  Weeks start on Monday and follow ``noted_at``; notes without a
+    desk or a label are counted under NULL.  ``standard`` says whether the
+    label is one of the five standard labels exactly as spelled.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("noted_at"))).alias("week")
+    counts = _notes(spark, tables_dir).groupBy("desk", week, "label").agg(F.count(F.lit(1)).alias("n_notes"))
+    per_week = Window.partitionBy("desk", "week")
+    return counts.select(
+        "desk", "week", "label",
+        F.col("label").isin(*CYCLE_LABELS).alias("standard"),
+        "n_notes",
+        (F.col("n_notes") / F.sum("n_notes").over(per_week)).alias("share"),
+    )

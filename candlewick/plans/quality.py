@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.sources import candles, quotes
 from candlewick.sources.tables import read_table
 
 # Which market column each table's symbol refers to.
@@ -33,3 +34,49 @@ def unmatched_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def quote_candle_gaps(
+    quote_table: DataFrame, candle_table: DataFrame, markets: DataFrame, quote_assets: tuple[str, ...] = ("USD",)
+) -> DataFrame:
+    """Quote price against candle close per market and hour.
+
+    ``quote_table`` is the current hourly price table (``symbol`` is the base
+    asset, ``date``, ``close``), ``candle_table`` the current candle table.
+    A quote stamped at hour H is compared with the hourly candle that closes
+    at H (opened at H - 1h).  An asset is matched to every listed market whose
+    base asset it is and whose quote asset is in ``quote_assets``.  Hours that
+    only one service covers are left out.  Both large inputs meet in one
+    equi-join on (market, hour); the market list is joined to the quotes.
+    """
+    m = markets.filter(F.col("quote_asset").isin(*quote_assets)).select("symbol", "base_asset")
+    q = quote_table.select(
+        F.col("symbol").alias("base_asset"), F.col("date").alias("hour"), F.col("close").alias("quote_price")
+    )
+    c = candle_table.filter(F.col("interval") == "1h").select(
+        "symbol",
+        F.timestamp_add("HOUR", F.lit(1), F.col("open_time")).alias("hour"),
+        F.col("close").alias("candle_close"),
+    )
+    gap = F.col("quote_price") - F.col("candle_close")
+    rel = F.when(F.col("candle_close") > 0, F.col("quote_price") / F.col("candle_close") - F.lit(1.0))
+    return (
+        q.join(m, "base_asset")
+        .join(c, ["symbol", "hour"])
+        .select("symbol", "base_asset", "hour", "quote_price", "candle_close", gap.alias("gap"), rel.alias("rel_gap"))
+    )
+
+
+def quote_vs_candle_spread(spark: SparkSession, tables_dir: str, quote_assets: tuple[str, ...] = ("USD",)) -> DataFrame:
+    """Per market and hour, the quote service's USD price against the candle close.
+
+    Both services price the same asset; a large or persistent gap points to a
+    stale poll, a wrong market mapping or a bad delivery.  The quote prices
+    are in USD, so by default only USD-quoted markets are compared.
+    """
+    return quote_candle_gaps(
+        quotes.ingest_quotes(read_table(spark, tables_dir, "quote_responses")),
+        candles.ingest_candles(read_table(spark, tables_dir, "candle_responses")),
+        read_table(spark, tables_dir, "markets"),
+        quote_assets,
+    )
