@@ -277,3 +277,42 @@ WHERE symbol IS NOT NULL AND symbol NOT IN (SELECT base_asset FROM markets) GROU
 UNION ALL
 SELECT 'sentiment_notes', symbol, count(*) FROM sentiment_notes
 WHERE symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM markets) GROUP BY symbol"""
+
+
+def _turnover(name: str, target: str) -> str:
+    """Orders and holding spells of one strategy; each buy is held until the next executed sell."""
+    return "SELECT * FROM (WITH" + SIGNALS + _account(target) + """,
+ends AS (
+  SELECT *, min(CASE WHEN executed AND pos_int = 0 THEN step END) OVER after AS sell_step,
+            min(CASE WHEN executed AND pos_int = 0 THEN open_time END) OVER after AS sell_time,
+            max(step) OVER whole AS series_last_step, max(open_time) OVER whole AS series_last_time
+  FROM fin
+  WINDOW after AS (PARTITION BY symbol, interval ORDER BY step ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING),
+         whole AS (PARTITION BY symbol, interval)
+)
+SELECT '""" + name + """' AS strategy, symbol, interval, count(*) AS n_bars,
+  count(*) FILTER (WHERE executed) AS n_orders,
+  count(*) FILTER (WHERE executed AND pos_int = 1) AS n_buys,
+  count(*) FILTER (WHERE executed AND pos_int = 0) AS n_sells,
+  min(open_time) AS first_time, max(open_time) AS last_time,
+  (epoch_us(max(open_time)) - epoch_us(min(open_time))) / 86400e6 AS span_days,
+  CASE WHEN max(open_time) > min(open_time)
+       THEN count(*) FILTER (WHERE executed) / ((epoch_us(max(open_time)) - epoch_us(min(open_time))) / 86400e6)
+  END AS orders_per_day,
+  avg(coalesce(sell_step, series_last_step) - step) FILTER (WHERE executed AND pos_int = 1) AS avg_hold_bars,
+  avg(epoch_us(coalesce(sell_time, series_last_time)) - epoch_us(open_time)) FILTER (WHERE executed AND pos_int = 1)
+    / 3600e6 AS avg_hold_hours
+FROM ends GROUP BY symbol, interval)"""
+
+
+STRATEGY_TURNOVER = "\nUNION ALL\n".join(
+    _turnover(name, target)
+    for name, target in (("cyclic", _CYCLIC_TARGET), ("crossover", _CROSS_TARGET), ("momentum", _MOMENTUM_TARGET))
+)
+
+LABEL_DRIFT = """
+SELECT desk, week, label,
+  label IN ('Strongly Bullish', 'Slightly Bullish', 'Neutral', 'Slightly Bearish', 'Strongly Bearish') AS standard,
+  n_notes, n_notes / sum(n_notes) OVER (PARTITION BY desk, week) AS share
+FROM (SELECT desk, date_trunc('week', noted_at)::DATE AS week, label, count(*) AS n_notes
+      FROM sentiment_notes GROUP BY desk, week, label)"""

@@ -50,6 +50,8 @@ CASES = [
     ("latest_note_actions", PN.latest_note_actions, Q.LATEST_NOTE_ACTIONS),
     ("strategy_grid_check", PW.strategy_grid_check, Q.STRATEGY_GRID_CHECK),
     ("unmatched_symbols", PQ.unmatched_symbols, Q.UNMATCHED_SYMBOLS),
+    ("strategy_turnover", PT.strategy_turnover, Q.STRATEGY_TURNOVER),
+    ("label_drift", PN.label_drift, Q.LABEL_DRIFT),
 ]
 
 
