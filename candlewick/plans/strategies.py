@@ -195,3 +195,30 @@ def strategy_turnover(spark: SparkSession, tables_dir: str, cash: float = 1000.0
     mostly trading on noise; this shows which series and strategies do.
     """
     return _per_strategy(spark, tables_dir, cash, PF.turnover)
+
+
+def strategy_risk_report(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:
+    """Per series, the three strategies side by side: value, deepest fall and trading rate.
+
+    For choosing a strategy per market: ``value_rank`` orders the strategies
+    of a series by final value (1 = best), and ``return_over_drawdown`` is
+    the total return divided by the maximum drawdown (NULL when the account
+    never fell).  Each account is computed once and feeds both measures.
+    """
+    parts = []
+    for name, acc in _accounts(spark, tables_dir, cash):
+        dd = PF.drawdowns(acc).select(*KEYS, "final_value", "max_drawdown")
+        to = PF.turnover(acc).select(*KEYS, "n_orders", "orders_per_day", "avg_hold_hours")
+        parts.append(dd.join(to, list(KEYS)).select(F.lit(name).alias("strategy"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    per_series = Window.partitionBy(*KEYS).orderBy(F.col("final_value").desc(), F.col("strategy"))
+    ratio = F.when(
+        F.col("max_drawdown") > 0, (F.col("final_value") / F.lit(cash) - F.lit(1.0)) / F.col("max_drawdown")
+    )
+    return out.select(
+        *KEYS, "strategy", "final_value", "max_drawdown", ratio.alias("return_over_drawdown"),
+        "n_orders", "orders_per_day", "avg_hold_hours",
+        F.row_number().over(per_series).cast("int").alias("value_rank"),
+    )

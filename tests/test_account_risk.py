@@ -79,3 +79,31 @@ def test_turnover_matches_row_walk(spark, account):
             assert (g == pytest.approx(v)) if isinstance(v, float) else g == v, (sym, k, g, v)
     assert got["ONE"]["orders_per_day"] is None
     assert got["RISE"]["avg_hold_bars"] is None
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_risk_report_agrees_with_its_parts(spark, data_root, name):
+    import os
+
+    from candlewick.plans import strategies as PT
+
+    d = os.path.join(data_root, name)
+    rep = PT.strategy_risk_report(spark, d).toPandas()
+    dd = PT.max_drawdown(spark, d).toPandas()
+    to = PT.strategy_turnover(spark, d).toPandas()
+    keys = ["strategy", "symbol", "interval"]
+    parts = dd.merge(to, on=keys)
+    assert len(rep) == len(parts) == len(dd) == len(to)
+    both = rep.merge(parts, on=keys, suffixes=("", "_p"))
+    for c in ("final_value", "max_drawdown", "n_orders", "orders_per_day", "avg_hold_hours"):
+        a, b = both[c], both[c + "_p"]
+        a, b = a.astype(float), b.astype(float)
+        assert (((a - b).abs() <= 1e-9 * b.abs().clip(lower=1)) | (a.isna() & b.isna())).all(), c
+    for _, g in rep.groupby(["symbol", "interval"]):
+        g = g.sort_values("value_rank")
+        assert list(g["value_rank"]) == list(range(1, len(g) + 1))
+        assert g["final_value"].is_monotonic_decreasing
+    fell = rep["max_drawdown"] > 0
+    assert rep.loc[~fell, "return_over_drawdown"].isna().all()
+    want = (rep.loc[fell, "final_value"] / 1000.0 - 1) / rep.loc[fell, "max_drawdown"]
+    assert ((rep.loc[fell, "return_over_drawdown"] - want).abs() <= 1e-9 * want.abs().clip(lower=1)).all()
