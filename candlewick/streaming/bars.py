@@ -15,17 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from candlewick.functions.timefmt import interval_seconds
 from candlewick.operators import bars as B
 from candlewick.operators import features as FE
 from candlewick.operators import signals as SG
 from candlewick.plans.strategies import crossover_account
-from candlewick.session import new_work_dir
+from candlewick.session import materialize, new_work_dir
 from candlewick.sources import keyed as K
 from candlewick.sources.tables import read_table, schema_of
 from candlewick.streaming.common import read_stream, run_micro_batches
 
 SERIES = ("symbol", "interval")
 STATE_BUCKETS = 64
+# Bar intervals before a series' last features that a micro-batch re-reads first.
+TAIL_BARS = 64
 # Order of bar deliveries: the latest ingestion wins, then the larger bar id.
 DELIVERY_ORDER = ("ingested_at", "bar_id")
 
@@ -51,6 +54,27 @@ def current_series_bars(spark: SparkSession, state: str, touched: DataFrame) ->
     return cur.join(touched, list(SERIES), "left_semi").drop(K.PART)
 
 
+def current_series_tail(spark: SparkSession, state: str, cutoffs: DataFrame) -> DataFrame:
+    """Current bars of some series from a per-series cutoff time on.
+
+    ``cutoffs`` holds (symbol, interval, _cutoff).  State partitions are
+    pruned by series bucket and by month (from the earliest cutoff, one value
+    brought to the driver); rows are then cut per series.
+    """
+    buckets = [r[0] for r in cutoffs.select(K.bucket_part(*SERIES, buckets=STATE_BUCKETS)).distinct().collect()]
+    low = cutoffs.agg(F.min("_cutoff")).first()[0]
+    cur = spark.read.schema(schema_of("bars").add(K.PART, IntegerType())).parquet(state)
+    cur = cur.filter(
+        F.floor(F.col(K.PART) / 1_000_000).isin(buckets)
+        & (F.pmod(F.col(K.PART), F.lit(1_000_000)) >= K.month_part(F.lit(low).cast("timestamp_ntz")))
+    )
+    return (
+        cur.join(cutoffs, list(SERIES))
+        .filter(F.col("open_time") >= F.col("_cutoff"))
+        .drop("_cutoff", K.PART)
+    )
+
+
 def _per_series_upsert(rows: DataFrame, touched: DataFrame, out: str, live: str, epoch: int) -> None:
     """Upsert one row per touched series; a touched series without a row becomes a tombstone."""
     full = touched.join(rows, list(SERIES), "left").withColumn("_epoch", F.lit(epoch).cast("bigint"))
@@ -61,11 +85,33 @@ def run_latest_features_stream(spark, tables_dir, out_dir, max_files_per_trigger
     """Keep every series' latest prepared features current as bars stream in."""
     state, out = f"{out_dir}/state", f"{out_dir}/latest_features"
 
+    def latest_of(bars: DataFrame) -> DataFrame:
+        return FE.latest_features(FE.prepared_rows(B.price_series(bars)))
+
     def process(batch: DataFrame, epoch: int) -> None:
         merge_bars(batch, state)
         touched = touched_series(batch)
-        cur = current_series_bars(spark, state, touched)
-        latest = FE.latest_features(FE.prepared_rows(B.price_series(cur)))
+        # The latest prepared row of a series lies in any time suffix that
+        # holds a prepared row: rows prepared in a suffix are prepared in the
+        # whole series, and no later row exists.  So a series already in the
+        # output is first recomputed from TAIL_BARS intervals before its last
+        # as_of; only series without one, or whose tail holds no prepared
+        # row (e.g. recent closes corrected to missing), read their history.
+        latest = None
+        if K.path_exists(spark, out):
+            prev = K.read_current(spark, out, live="as_of").select(*SERIES, "as_of")
+            span = interval_seconds(F.col("interval")) * F.lit(TAIL_BARS)
+            cutoffs = (
+                touched.join(prev, list(SERIES))
+                .select(*SERIES, F.timestamp_add("SECOND", -span, F.col("as_of")).alias("_cutoff"))
+                .filter(F.col("_cutoff").isNotNull())
+            )
+            cutoffs = materialize(cutoffs)
+            if not cutoffs.isEmpty():
+                latest = materialize(latest_of(current_series_tail(spark, state, cutoffs)))
+        rest = touched if latest is None else touched.join(latest, list(SERIES), "left_anti")
+        full = latest_of(current_series_bars(spark, state, rest))
+        latest = full if latest is None else latest.unionByName(full)
         _per_series_upsert(latest, touched, out, "as_of", epoch)
 
     run_micro_batches(read_stream(spark, tables_dir, "bars", max_files_per_trigger), process, f"{out_dir}/_checkpoint")

@@ -98,3 +98,52 @@ def test_note_stream_exactly_once(spark, src, tmp_path):
     s = PN.sentiment_summary(spark, src).select("note_id", F.col("action").alias("label_action"))
     t = PN.text_action(spark, src).select("note_id", F.col("action").alias("text_action"))
     _same(got.select("note_id", "label_action", "text_action"), s.join(t, "note_id"))
+
+
+def test_latest_features_stream_reads_history_when_tail_has_no_features(spark, src, tmp_path):
+    landed = str(tmp_path / "landed")
+    bars = spark.read.parquet(os.path.join(src, "bars.parquet"))
+    cur = PB.clean_bars(spark, src)
+    longest = cur.groupBy("symbol", "interval").count().orderBy(F.desc("count"), "symbol", "interval").first()
+    one = cur.filter((F.col("symbol") == longest["symbol"]) & (F.col("interval") == longest["interval"]))
+    # later corrections (made up for the test) set the last 80 closes to missing,
+    # so the latest features move back beyond the re-read tail of 64 bars
+    last80 = one.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("open_time")))).filter("_r <= 80")
+    fix = (
+        last80.drop("_r")
+        .withColumn("close", F.lit(None).cast("double"))
+        .withColumn("bar_id", F.col("bar_id") + F.lit(10_000_000_000))
+        .withColumn("ingested_at", F.timestamp_add("DAY", F.lit(400), F.col("ingested_at")))
+        .select(*bars.columns)
+    )
+    bars.coalesce(1).write.parquet(os.path.join(landed, "bars.parquet"))
+    out = str(tmp_path / "feat")
+    SB.run_latest_features_stream(spark, landed, out, max_files_per_trigger=1)
+    fix.coalesce(1).write.mode("append").parquet(os.path.join(landed, "bars.parquet"))
+    got = SB.run_latest_features_stream(spark, landed, out, max_files_per_trigger=1)
+    want = PB.latest_features(spark, landed)
+    _same(got, want)
+    moved = want.filter((F.col("symbol") == longest["symbol"]) & (F.col("interval") == longest["interval"]))
+    assert moved.count() == 1
+
+
+def test_tail_of_each_series_gives_its_latest_features(spark, src, tmp_path):
+    from candlewick.functions.timefmt import interval_seconds
+    from candlewick.operators import bars as B
+    from candlewick.operators import features as FE
+
+    state = str(tmp_path / "state")
+    SB.merge_bars(spark.read.parquet(os.path.join(src, "bars.parquet")), state)
+    want = PB.latest_features(spark, src)
+    span = interval_seconds(F.col("interval")) * F.lit(SB.TAIL_BARS)
+    cutoffs = want.select("symbol", "interval", F.timestamp_add("SECOND", -span, F.col("as_of")).alias("_cutoff"))
+    tail = SB.current_series_tail(spark, state, cutoffs)
+    assert tail.count() < PB.clean_bars(spark, src).count()
+    got = FE.latest_features(FE.prepared_rows(B.price_series(tail)))
+    # every series the tail serves gets exactly the batch row; the others
+    # (too few bars in the tail, e.g. sparse series) are left to the full read
+    served = want.join(got.select("symbol", "interval"), ["symbol", "interval"], "left_semi")
+    _same(got, served)
+    assert got.count() >= want.count() // 2
+    short = tail.groupBy("symbol", "interval").count().filter("count < 5")
+    assert served.count() + short.count() >= want.count()
