@@ -29,6 +29,8 @@ SERIES = ("symbol", "interval")
 STATE_BUCKETS = 64
 # Bar intervals before a series' last features that a micro-batch re-reads first.
 TAIL_BARS = 64
+# Prepared rows a crossover signal looks back over (the long moving average).
+ALERT_WARMUP = 20
 # Order of bar deliveries: the latest ingestion wins, then the larger bar id.
 DELIVERY_ORDER = ("ingested_at", "bar_id")
 
@@ -137,23 +139,72 @@ def run_equity_stream(spark, tables_dir, out_dir, max_files_per_trigger=None) ->
     return K.read_current(spark, out, live="as_of").drop("_epoch")
 
 
+def alerts_since(spark: SparkSession, state: str, since: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Crossover alerts of some series from a per-series time on, read from a tail.
+
+    ``since`` holds (symbol, interval, _since): the earliest bar a
+    micro-batch delivered.  Signals before it cannot have changed.  Bars from
+    TAIL_BARS intervals earlier are re-read; in that suffix every prepared
+    row is a prepared row of the whole series, and a signal depends on the
+    ALERT_WARMUP prepared rows before it, so signals from the suffix's
+    prepared row ALERT_WARMUP on are exact.  Returns the alerts at or after
+    ``_since`` of the series where that row comes no later than ``_since``,
+    and those series (with ``_since``); the others need their whole history.
+    """
+    span = interval_seconds(F.col("interval")) * F.lit(TAIL_BARS)
+    cutoffs = since.select(*SERIES, F.timestamp_add("SECOND", -span, F.col("_since")).alias("_cutoff")).filter(
+        F.col("_cutoff").isNotNull()
+    )
+    sig = materialize(
+        SG.signal_frame(FE.prepared_rows(B.price_series(current_series_tail(spark, state, cutoffs))))
+        .select(*SERIES, "step", "open_time", "close", "signal")
+    )
+    exact_from = sig.filter(F.col("step") == ALERT_WARMUP).select(*SERIES, F.col("open_time").alias("_exact_from"))
+    served = since.join(exact_from, list(SERIES)).filter(F.col("_exact_from") <= F.col("_since")).select(*SERIES, "_since")
+    served = materialize(served)
+    alerts = (
+        sig.join(served, list(SERIES))
+        .filter((F.col("open_time") >= F.col("_since")) & F.col("signal").isin("buy", "sell"))
+        .select(*SERIES, "open_time", "close", "signal")
+    )
+    return alerts, served
+
+
 def run_alert_stream(spark, tables_dir, out_dir, max_files_per_trigger=None) -> DataFrame:
-    """Raise crossover alerts as bars stream in, withdrawing alerts later bars invalidate."""
+    """Raise crossover alerts as bars stream in, withdrawing alerts later bars invalidate.
+
+    A series already in the output is recomputed from a tail before the
+    earliest bar of the micro-batch (see ``alerts_since``), and only its
+    alerts from that bar on are replaced; other series are recomputed whole.
+    """
     state, out = f"{out_dir}/state", f"{out_dir}/alerts"
     alert_schema = "symbol string, interval string, open_time timestamp_ntz, close double, signal string, _epoch bigint"
 
-    def process(batch: DataFrame, epoch: int) -> None:
-        merge_bars(batch, state)
-        touched = touched_series(batch)
+    def whole(touched: DataFrame) -> DataFrame:
         cur = current_series_bars(spark, state, touched)
-        new = (
+        return (
             SG.signal_frame(FE.prepared_rows(B.price_series(cur)))
             .filter(F.col("signal").isin("buy", "sell"))
             .select(*SERIES, "open_time", "close", "signal")
         )
-        if K.path_exists(spark, out):
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        merge_bars(batch, state)
+        touched = batch.groupBy(*SERIES).agg(F.min("open_time").alias("_since"))
+        if not K.path_exists(spark, out):
+            new = whole(touched.select(*SERIES))
+        else:
             old = K.read_current(spark, out, live="signal", schema=spark.createDataFrame([], alert_schema).schema)
-            old = old.join(touched, list(SERIES), "left_semi").select(*SERIES, "open_time")
+            # a new series never passes the tail check (its first bar is _since)
+            tail_alerts, served = alerts_since(spark, state, touched)
+            rest = touched.join(served, list(SERIES), "left_anti").select(*SERIES)
+            new = tail_alerts.unionByName(whole(rest))
+            # old alerts that may have changed: every alert of a recomputed
+            # series, from _since on for a series served by its tail
+            scope = rest.withColumn("_since", F.lit(None).cast("timestamp_ntz")).unionByName(served)
+            old = old.join(scope, list(SERIES)).filter(
+                F.col("_since").isNull() | (F.col("open_time") >= F.col("_since"))
+            ).select(*SERIES, "open_time")
             gone = old.join(new, [*SERIES, "open_time"], "left_anti").select(
                 *SERIES, "open_time", F.lit(None).cast("double").alias("close"), F.lit(None).cast("string").alias("signal")
             )

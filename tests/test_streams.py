@@ -147,3 +147,24 @@ def test_tail_of_each_series_gives_its_latest_features(spark, src, tmp_path):
     assert got.count() >= want.count() // 2
     short = tail.groupBy("symbol", "interval").count().filter("count < 5")
     assert served.count() + short.count() >= want.count()
+
+
+def test_alerts_from_a_tail_equal_batch_alerts(spark, src, tmp_path):
+    state = str(tmp_path / "state")
+    SB.merge_bars(spark.read.parquet(os.path.join(src, "bars.parquet")), state)
+    cur = PB.clean_bars(spark, src)
+    # pretend a micro-batch delivered each series' last 30 bars
+    w = Window.partitionBy("symbol", "interval").orderBy(F.desc("open_time"))
+    since = (
+        cur.withColumn("_r", F.row_number().over(w)).filter("_r <= 30")
+        .groupBy("symbol", "interval").agg(F.min("open_time").alias("_since"))
+    )
+    alerts, served = SB.alerts_since(spark, state, since)
+    assert served.count() >= 1
+    want = (
+        PS.signal_markers(spark, src)
+        .join(served, ["symbol", "interval"])
+        .filter(F.col("open_time") >= F.col("_since"))
+        .drop("_since")
+    )
+    _same(alerts, want)
