@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from candlewick.functions.text import action_target, upper_action
 from candlewick.functions.timefmt import interval_seconds
 from candlewick.operators import bars as B
 from candlewick.operators import features as FE
+from candlewick.operators import portfolio as PF
 from candlewick.operators import signals as SG
 from candlewick.plans.strategies import crossover_account
 from candlewick.session import materialize, new_work_dir
@@ -56,16 +58,18 @@ def current_series_bars(spark: SparkSession, state: str, touched: DataFrame) ->
     return cur.join(touched, list(SERIES), "left_semi").drop(K.PART)
 
 
-def current_series_tail(spark: SparkSession, state: str, cutoffs: DataFrame) -> DataFrame:
-    """Current bars of some series from a per-series cutoff time on.
+def current_series_tail(spark: SparkSession, state: str, cutoffs: DataFrame, schema=None) -> DataFrame:
+    """Rows of some series from a per-series cutoff time on.
 
-    ``cutoffs`` holds (symbol, interval, _cutoff).  State partitions are
-    pruned by series bucket and by month (from the earliest cutoff, one value
-    brought to the driver); rows are then cut per series.
+    Reads the current-bars state (or, with ``schema``, another table
+    partitioned the same way).  ``cutoffs`` holds (symbol, interval,
+    _cutoff).  Partitions are pruned by series bucket and by month (from the
+    earliest cutoff, one value brought to the driver); rows are then cut per
+    series.
     """
     buckets = [r[0] for r in cutoffs.select(K.bucket_part(*SERIES, buckets=STATE_BUCKETS)).distinct().collect()]
     low = cutoffs.agg(F.min("_cutoff")).first()[0]
-    cur = spark.read.schema(schema_of("bars").add(K.PART, IntegerType())).parquet(state)
+    cur = spark.read.schema((schema or schema_of("bars")).add(K.PART, IntegerType())).parquet(state)
     cur = cur.filter(
         F.floor(F.col(K.PART) / 1_000_000).isin(buckets)
         & (F.pmod(F.col(K.PART), F.lit(1_000_000)) >= K.month_part(F.lit(low).cast("timestamp_ntz")))
@@ -120,25 +124,112 @@ def run_latest_features_stream(spark, tables_dir, out_dir, max_files_per_trigger
     return K.read_current(spark, out, live="as_of").drop("_epoch")
 
 
+CURVE_SCHEMA = (
+    "symbol string, interval string, open_time timestamp_ntz, close double, position int, "
+    "units double, cash double, portfolio_value double, _epoch bigint"
+)
+CURVE_COLUMNS = ("open_time", "close", "position", "units", "cash", "portfolio_value")
+
+
+def _curve_part() -> F.Column:
+    return _state_part()
+
+
 def run_equity_stream(spark, tables_dir, out_dir, max_files_per_trigger=None) -> DataFrame:
-    """Keep each series' current crossover-strategy account as bars stream in."""
-    state, out = f"{out_dir}/state", f"{out_dir}/accounts"
+    """Keep each series' current crossover-strategy account as bars stream in.
+
+    The per-bar account (equity curve) is kept as state.  For a series whose
+    tail signals are exact from the micro-batch's earliest bar on (see
+    ``alerts_since``), the account is restarted at the last prepared bar
+    before that bar, from its stored position and value, and only the curve
+    from that bar on is replaced.  Other series (new ones, or a close of 0 or
+    below in the tail, which rejects the whole series) are recomputed whole.
+    """
+    state, curve, out = f"{out_dir}/state", f"{out_dir}/curve", f"{out_dir}/accounts"
+    curve_schema = spark.createDataFrame([], CURVE_SCHEMA).schema
+
+    def whole(series: DataFrame) -> DataFrame:
+        cur = current_series_bars(spark, state, series)
+        return crossover_account(SG.signal_frame(FE.prepared_rows(B.price_series(cur)))).select(*SERIES, *CURVE_COLUMNS)
+
+    def restarted(since: DataFrame) -> DataFrame:
+        sig, served = tail_signals(spark, state, since)
+        old = current_series_tail(spark, curve, _cutoffs(served), schema=curve_schema)
+        seeds = (
+            old.filter(F.col("portfolio_value").isNotNull())
+            .join(served, list(SERIES))
+            .filter(F.col("open_time") < F.col("_since"))
+            .groupBy(*SERIES)
+            .agg(F.max_by(F.struct(F.col("open_time").alias("_seed_time"), F.col("position").alias("_seed_pos"),
+                                   F.col("portfolio_value").alias("_seed_value")), "open_time").alias("_s"))
+            .select(*SERIES, "_s.*")
+        )
+        rows = sig.join(seeds, list(SERIES)).filter(F.col("open_time") >= F.col("_seed_time"))
+        is_seed = F.col("open_time") == F.col("_seed_time")
+        target = F.when(is_seed, F.col("_seed_pos")).otherwise(action_target(F.col("signal")))
+        acct = PF.trade(rows.withColumn("action", upper_action(F.col("signal"))), target, F.col("_seed_value"))
+        # a series whose seed is not among the tail's prepared rows is left to the whole path
+        has_seed = acct.filter(is_seed).select(*SERIES)
+        return acct.join(has_seed, list(SERIES), "left_semi").join(served, list(SERIES)).select(
+            *SERIES, *CURVE_COLUMNS, "_since"
+        )
 
     def process(batch: DataFrame, epoch: int) -> None:
         merge_bars(batch, state)
-        touched = touched_series(batch)
-        cur = current_series_bars(spark, state, touched)
-        acct = crossover_account(SG.signal_frame(FE.prepared_rows(B.price_series(cur))))
-        last = acct.groupBy(*SERIES).agg(
+        touched = batch.groupBy(*SERIES).agg(F.min("open_time").alias("_since"))
+        if K.path_exists(spark, curve):
+            tail = materialize(restarted(touched))
+            done = tail.select(*SERIES, "_since").distinct()
+        else:
+            tail = done = None
+        rest = touched.select(*SERIES) if done is None else touched.join(done, list(SERIES), "left_anti").select(*SERIES)
+        full = materialize(whole(rest))
+        accounts = full if tail is None else full.unionByName(tail.drop("_since"))
+        last = accounts.groupBy(*SERIES).agg(
             F.max_by(F.struct(F.col("open_time").alias("as_of"), "position", "units", "cash", "portfolio_value"),
-                     "step").alias("_a")
+                     "open_time").alias("_a")
         ).select(*SERIES, "_a.*")
-        _per_series_upsert(last, touched, out, "as_of", epoch)
+        # curve rows that may have changed: all of a wholly recomputed series,
+        # from _since on for a restarted one (the seed row itself is unchanged)
+        new = full if tail is None else full.unionByName(
+            tail.filter(F.col("open_time") >= F.col("_since")).drop("_since")
+        )
+        if K.path_exists(spark, curve):
+            scope = rest.withColumn("_since", F.lit(None).cast("timestamp_ntz")).unionByName(done)
+            old = K.read_current(spark, curve, live="portfolio_value", schema=curve_schema)
+            old = old.join(scope, list(SERIES)).filter(
+                F.col("_since").isNull() | (F.col("open_time") >= F.col("_since"))
+            ).select(*SERIES, "open_time")
+            gone = old.join(new, [*SERIES, "open_time"], "left_anti")
+            for c in CURVE_COLUMNS[1:]:
+                gone = gone.withColumn(c, F.lit(None).cast(curve_schema[c].dataType))
+            new = new.unionByName(gone)
+        K.upsert(new.withColumn("_epoch", F.lit(epoch).cast("bigint")), curve, B.BAR_ID, ("_epoch",), _curve_part())
+        _per_series_upsert(last, touched.select(*SERIES), out, "as_of", epoch)
 
     run_micro_batches(read_stream(spark, tables_dir, "bars", max_files_per_trigger), process, f"{out_dir}/_checkpoint")
     return K.read_current(spark, out, live="as_of").drop("_epoch")
 
 
+def _cutoffs(since: DataFrame) -> DataFrame:
+    span = interval_seconds(F.col("interval")) * F.lit(TAIL_BARS)
+    return since.select(*SERIES, F.timestamp_add("SECOND", -span, F.col("_since")).alias("_cutoff")).filter(
+        F.col("_cutoff").isNotNull()
+    )
+
+
+def tail_signals(spark: SparkSession, state: str, since: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Signal rows of a tail of each series, and the series whose tail is exact from ``_since`` on.
+
+    See ``alerts_since``.  The rows keep ``step``, ``_chunk`` and
+    ``prev_close`` so that an account can be traded on them.
+    """
+    sig = materialize(SG.signal_frame(FE.prepared_rows(B.price_series(current_series_tail(spark, state, _cutoffs(since))))))
+    exact_from = sig.filter(F.col("step") == ALERT_WARMUP).select(*SERIES, F.col("open_time").alias("_exact_from"))
+    served = since.join(exact_from, list(SERIES)).filter(F.col("_exact_from") <= F.col("_since")).select(*SERIES, "_since")
+    return sig, materialize(served)
+
+
 def alerts_since(spark: SparkSession, state: str, since: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Crossover alerts of some series from a per-series time on, read from a tail.
 
@@ -151,17 +242,7 @@ def alerts_since(spark: SparkSession, state: str, since: DataFrame) -> tuple[Dat
     ``_since`` of the series where that row comes no later than ``_since``,
     and those series (with ``_since``); the others need their whole history.
     """
-    span = interval_seconds(F.col("interval")) * F.lit(TAIL_BARS)
-    cutoffs = since.select(*SERIES, F.timestamp_add("SECOND", -span, F.col("_since")).alias("_cutoff")).filter(
-        F.col("_cutoff").isNotNull()
-    )
-    sig = materialize(
-        SG.signal_frame(FE.prepared_rows(B.price_series(current_series_tail(spark, state, cutoffs))))
-        .select(*SERIES, "step", "open_time", "close", "signal")
-    )
-    exact_from = sig.filter(F.col("step") == ALERT_WARMUP).select(*SERIES, F.col("open_time").alias("_exact_from"))
-    served = since.join(exact_from, list(SERIES)).filter(F.col("_exact_from") <= F.col("_since")).select(*SERIES, "_since")
-    served = materialize(served)
+    sig, served = tail_signals(spark, state, since)
     alerts = (
         sig.join(served, list(SERIES))
         .filter((F.col("open_time") >= F.col("_since")) & F.col("signal").isin("buy", "sell"))

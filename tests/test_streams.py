@@ -168,3 +168,37 @@ def test_alerts_from_a_tail_equal_batch_alerts(spark, src, tmp_path):
         .drop("_since")
     )
     _same(alerts, want)
+
+
+def test_equity_stream_restarts_accounts_from_stored_curve(spark, src, tmp_path):
+    landed = str(tmp_path / "landed")
+    bars = spark.read.parquet(os.path.join(src, "bars.parquet"))
+    cur = PB.clean_bars(spark, src)
+    # later corrections (made up for the test) move the last 30 closes of every series by 1%
+    w = Window.partitionBy("symbol", "interval").orderBy(F.desc("open_time"))
+    fix = (
+        cur.withColumn("_r", F.row_number().over(w)).filter("_r <= 30").drop("_r")
+        .withColumn("close", F.col("close") * F.lit(1.01))
+        .withColumn("bar_id", F.col("bar_id") + F.lit(10_000_000_000))
+        .withColumn("ingested_at", F.timestamp_add("DAY", F.lit(400), F.col("ingested_at")))
+        .select(*bars.columns)
+    )
+    bars.coalesce(1).write.parquet(os.path.join(landed, "bars.parquet"))
+    out = str(tmp_path / "equity")
+    SB.run_equity_stream(spark, landed, out, max_files_per_trigger=1)
+    fix.coalesce(1).write.mode("append").parquet(os.path.join(landed, "bars.parquet"))
+    got = SB.run_equity_stream(spark, landed, out, max_files_per_trigger=1)
+    acc = PT.crossover_backtest(spark, landed)
+    want = acc.groupBy("symbol", "interval").agg(
+        F.max_by(F.struct(F.col("open_time").alias("as_of"), "position", "units", "cash", "portfolio_value"),
+                 "open_time").alias("a")
+    ).select("symbol", "interval", "a.*")
+    g = {(r.symbol, r.interval): r for r in got.collect()}
+    wnt = {(r.symbol, r.interval): r for r in want.collect()}
+    assert set(g) == set(wnt)
+    for k, r in wnt.items():
+        assert g[k].as_of == r.as_of and g[k].position == r.position, k
+        for c in ("units", "cash", "portfolio_value"):
+            assert g[k][c] == pytest.approx(r[c], rel=1e-9), (k, c)
+    curve = spark.read.parquet(os.path.join(out, "curve")).filter(F.col("portfolio_value").isNotNull())
+    assert curve.count() == acc.count()
