@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.stored import stored
+from candlewick.llm.stored import spread_join, stored
 
 BLOCK_BYTES = 8192
-#: Every pair name is joined from this many places, so that a name shared by many texts isn't one task's work.
-SALTS = 16
 
 
 def _named(groups: DataFrame, *key: str) -> DataFrame:
@@ -92,10 +90,8 @@ def _pair_up(state: DataFrame) -> DataFrame:
     groups = pairs.filter("a is not null and b is not null").groupBy("a", "b").agg(
         F.sum("copies").alias("occurrences"), F.max(_whole("doc_id")).alias("keep_id"), F.sum(_whole("copies")).alias("group_size")
     )
-    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    names = _named(groups, "a", "b").select("*", salts)
-    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("doc_id", "sha"), F.lit(SALTS)).cast("int"))
-    return stored(salted.join(names, ["a", "b", "salt"], "left").drop("a", "b", "salt"), "pairs")
+    named = spread_join(pairs, _named(groups, "a", "b"), ["a", "b"])
+    return stored(named.drop("a", "b"), "pairs")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

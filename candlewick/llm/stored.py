@@ -1,8 +1,9 @@
-"""Intermediate tables in the shared work folder."""
+"""Intermediate tables in the shared work folder, and joins to small tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlewick.session import new_work_dir
 
@@ -16,3 +17,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread_join(rows: DataFrame, labels: DataFrame, on: list[str], salts: int = 16) -> DataFrame:
+    """Left join to a table of small rows with unique keys, many rows of which may share a key.
+
+    Each label is copied `salts` times and each row looks at one copy, so rows with
+    the same key spread over as many tasks.
+    """
+    copies = labels.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int")
+    return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], "left").drop("_salt")
