@@ -35,5 +35,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = stored(lowest.filter("label < node"), "labels")
         edges = stored(_relabel(_relabel(edges, "a", labels), "b", labels).distinct(), "links")
         nodes = stored(_relabel(nodes, "group", labels), "nodes")
-    components = nodes.groupBy(F.col("group").alias("node")).agg(F.min("node").alias("label"))
-    return _relabel(nodes, "group", components).withColumnRenamed("group", "component")
+    components = nodes.groupBy("group").agg(F.min("node").alias("component"))
+    return spread_join(nodes, components, ["group"]).select("node", "component")
