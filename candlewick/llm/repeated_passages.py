@@ -15,31 +15,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.words import Words, read_words, run_hashes, text_slices
+from candlewick.llm.words import (
+    SENT_BITS,
+    Words,
+    pack_hashes,
+    read_words,
+    run_hashes,
+    task_of,
+    text_slices,
+    unpack_hashes,
+)
 
 PASSAGE_WORDS = 13
 #: Text per task, for the runs of words and for the documents.
 BYTES_PER_TASK = 4 << 20
 SLICE_BYTES = 4 << 20
-#: Bytes of a hash that are sent; the highest one hardly differs between hashes dealt to the same task.
-HASH_BYTES = 7
-_LOW = np.uint64((1 << 8 * HASH_BYTES) - 1)
 #: Kinds of rows that a part of the documents receives: runs that an earlier document of
 #: another part holds, runs whose first document is in the same part, and documents.
 EARLIER, WITHIN, DOCUMENT = 0, 1, 2
 
 
-def _pack(hashes: np.ndarray) -> bytes:
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-
-
-def _unpack(data: list[bytes]) -> np.ndarray:
-    packed = np.frombuffer(b"".join(data), np.uint8).reshape(-1, HASH_BYTES)
-    out = np.zeros((len(packed), 8), np.uint8)
-    out[:, :HASH_BYTES] = packed
-    return out.view("<u8").ravel()
-
-
 def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first word and document of every run that lies within one document."""
     hashes = run_hashes(words.hashes, PASSAGE_WORDS)
@@ -57,7 +52,7 @@ def _deal(tasks: int):
             for part in text_slices(batch, "text", SLICE_BYTES):
                 ids = part.column("doc_id").to_numpy()
                 hashes, _, doc = _runs(read_words(part.column("text")))
-                task = ((hashes >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
+                task = task_of(hashes, tasks)
                 order = np.argsort(task, kind="stable")
                 hashes, doc, cuts = hashes[order], doc[order], np.searchsorted(task[order], np.arange(tasks + 1))
                 rows = []
@@ -65,7 +60,7 @@ def _deal(tasks: int):
                     own = doc[cuts[i] : cuts[i + 1]]
                     found, counts = np.unique(own, return_counts=True)
                     steps = np.diff(ids[found], prepend=0)
-                    rows.append((i, steps.tobytes(), counts.astype(np.uint32).tobytes(), _pack(hashes[cuts[i] : cuts[i + 1]])))
+                    rows.append((i, steps.tobytes(), counts.astype(np.uint32).tobytes(), pack_hashes(hashes[cuts[i] : cuts[i + 1]])))
                 if rows:
                     kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
                     columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
@@ -80,7 +75,7 @@ def _report(parts: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, ids = [], []
         for batch in batches:
-            hashes.append(_unpack(batch.column("hashes").to_pylist()))
+            hashes.append(unpack_hashes(batch.column("hashes").to_pylist()))
             for steps, counts in zip(batch.column("steps").to_pylist(), batch.column("counts").to_pylist(), strict=True):
                 ids.append(np.repeat(np.cumsum(np.frombuffer(steps, np.int64)), np.frombuffer(counts, np.uint32)))
         if not hashes:
@@ -99,7 +94,7 @@ def _report(parts: int):
         new = np.insert((runs[1:] != runs[:-1]) | (target[1:] != target[:-1]), 0, True) if len(runs) else later[:0]
         runs, target = runs[new], target[new]
         targets, cuts = np.unique(target, return_index=True)
-        data = [_pack(x) for x in np.split(runs, cuts[1:])] if len(runs) else []
+        data = [pack_hashes(x) for x in np.split(runs, cuts[1:])] if len(runs) else []
         yield pa.RecordBatch.from_arrays(
             [pa.array(targets // 2, pa.int64()), pa.array(targets % 2, pa.int32()), pa.array(data, pa.binary())],
             ["part", "kind", "data"],
@@ -111,7 +106,7 @@ def _report(parts: int):
 def repeated_words(words: Words, ids: np.ndarray, earlier: np.ndarray, within: np.ndarray) -> np.ndarray:
     """Which words of a part's documents lie in runs that a smaller doc_id holds."""
     hashes, at, doc = _runs(words)
-    hashes, own = hashes & _LOW, ids[doc]
+    hashes, own = hashes & SENT_BITS, ids[doc]
     repeated = np.isin(hashes, earlier)
     shared = np.flatnonzero(np.isin(hashes, within))
     order = shared[np.lexsort((own[shared], hashes[shared]))]
@@ -139,7 +134,7 @@ def _cut(kept: list[str], keep_spacing: bool):
             return
         batch = pa.Table.from_batches(docs).combine_chunks().to_batches()[0]
         words = read_words(batch.column("data"))
-        repeated = repeated_words(words, batch.column("doc_id").to_numpy(), _unpack(runs[EARLIER]), _unpack(runs[WITHIN]))
+        repeated = repeated_words(words, batch.column("doc_id").to_numpy(), unpack_hashes(runs[EARLIER]), unpack_hashes(runs[WITHIN]))
         texts, removed = [], []
         for text, a, b in zip(batch.column("data").to_pylist(), words.first[:-1], words.first[1:], strict=True):
             gone = repeated[a:b]

@@ -15,6 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+#: Bytes of a hash that are sent to other tasks; the highest one hardly differs between hashes dealt to the same task.
+SENT_BYTES = 7
+SENT_BITS = np.uint64((1 << 8 * SENT_BYTES) - 1)
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
 _HASH_SPAN = 1 << 19
@@ -138,3 +141,21 @@ def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         out *= np.uint64(_BASE)
         out += hashes[k : k + n]
     return mix(out)
+
+
+def task_of(hashes: np.ndarray, tasks: int) -> np.ndarray:
+    """Deal hashes out to tasks by equal ranges of their values."""
+    return ((hashes >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
+
+
+def pack_hashes(hashes: np.ndarray) -> bytes:
+    """The low bytes of hashes, to send them to a task."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES].tobytes()
+
+
+def unpack_hashes(data: list[bytes]) -> np.ndarray:
+    """The hashes of several packs, without their high byte."""
+    packed = np.frombuffer(b"".join(data), np.uint8).reshape(-1, SENT_BYTES)
+    out = np.zeros((len(packed), 8), np.uint8)
+    out[:, :SENT_BYTES] = packed
+    return out.view("<u8").ravel()
