@@ -102,7 +102,8 @@ def rejected_hosts(
     documents the host has: a handful of bad pages doesn't condemn a host.
     """
     rules = failed_rules(min_words)
-    hosts = measured.groupBy(host).agg(F.count("*").alias("n"), *(F.count_if(r).alias(name) for name, r in rules.items()))
+    failures = (F.count_if(r).alias(name) for name, r in rules.items())
+    hosts = stored(measured.groupBy(host).agg(F.count("*").alias("n"), *failures), "hosts")
     rates = {name: F.col(name) / F.col("n") for name in rules}
     moments = hosts.agg(*(f(r).alias(f"{name}_{k}") for name, r in rates.items() for k, f in (("m", F.avg), ("v", F.var_pop))))
     prior = moments.first()
@@ -134,6 +135,21 @@ def judge(docs: DataFrame, *kept: str, host: str = "source", min_words: int = MI
     )
 
 
+def drop_poor(docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS) -> DataFrame:
+    """The rows of `docs` that `judge` would keep.
+
+    The texts are measured twice, which costs less than sending them to meet their verdicts.
+    """
+    rules = failed_rules(min_words)
+    hosts = stored(rejected_hosts(measure(docs, host), host, min_words).withColumnRenamed(host, "_rejected"), "hosts")
+    columns = [f"_{i}" for i in range(len(docs.columns))]
+    found = measure(docs.select("text", *(F.col(c).alias(n) for c, n in zip(docs.columns, columns, strict=True))), *columns)
+    found = found.filter(~(rules["short"] | rules["repetitive"]))
+    if not hosts.isEmpty():
+        found = found.join(hosts, F.col(columns[docs.columns.index(host)]).eqNullSafe(F.col("_rejected")), "left_anti")
+    return found.select(*(F.col(n).alias(c) for c, n in zip(docs.columns, columns, strict=True)))
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and quality verdict of every document."""
     return judge(spark.read.parquet(f"{tables}/documents.parquet"), "doc_id")

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from candlewick.llm import host_quality
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -44,6 +46,10 @@ def test_a_host_full_of_failures_loses_its_other_documents(spark, tables):
     rows += [(2000, "too short", "tiny"), (2001, good, "tiny"), (3000, good, None), (3001, None, None)]
     kept = {r.doc_id for r in host_quality.document_quality(spark, tables(rows)).collect() if r.kept}
     assert kept == {*range(1000, 1300), 2001, 3000}
+    docs = spark.read.parquet(f"{tables(rows)}/documents.parquet").withColumn("n_words", F.lit("another column"))
+    left = host_quality.drop_poor(docs)
+    assert left.dtypes == docs.dtypes
+    assert sorted(left.collect()) == sorted(r for r in docs.collect() if r.doc_id in kept)
 
 
 def test_no_documents(spark, tables):
