@@ -2,14 +2,17 @@
 
 Every run of 13 consecutive words is hashed.  The hashes are dealt out by value,
 so that equal runs meet in one task whatever document they come from; each task
-reports the runs that later documents repeat to the part of the documents that
-holds them, where the repeated words are cut from the texts.
+confirms the runs that later documents repeat, to the parts of the corpus that
+hold those documents.  Every part compiles phrases of its confirmed passages into
+an Aho-Corasick automaton of its own, and streams its documents through it to
+locate all occurrences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,10 @@ from candlewick.llm.words import (
 )
 
 PASSAGE_WORDS = 13
+#: A passage is known by phrases of so many words.  They start at every tenth word, so that
+#: any run of 13 words holds a whole one.
+PHRASE_WORDS = 4
+PHRASE_STEP = PASSAGE_WORDS - PHRASE_WORDS + 1
 #: Text per task, for the runs of words and for the documents.
 BYTES_PER_TASK = 4 << 20
 SLICE_BYTES = 4 << 20
@@ -103,19 +110,53 @@ def _report(parts: int):
     return run
 
 
-def repeated_words(words: Words, ids: np.ndarray, earlier: np.ndarray, within: np.ndarray) -> np.ndarray:
-    """Which words of a part's documents lie in runs that a smaller doc_id holds."""
+def compile_phrases(texts: list[str], words: Words, starts: np.ndarray) -> ahocorasick.Automaton:
+    """An automaton of phrases from the passages whose runs start at the words `starts`."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    phrases = np.unique(-(-starts // PHRASE_STEP) * PHRASE_STEP)
+    docs = np.searchsorted(words.first, phrases, side="right") - 1
+    found, cuts = np.unique(docs, return_index=True)
+    for doc, group in zip(found.tolist(), np.split(phrases, cuts[1:]), strict=True):
+        own = texts[doc].split(" ")[1:]
+        for at in (group - words.first[doc]).tolist():
+            automaton.add_word(f" {' '.join(own[at : at + PHRASE_WORDS])} ")
+    automaton.make_automaton()
+    return automaton
+
+
+def locate(texts: list[str], words: Words, automaton: ahocorasick.Automaton) -> np.ndarray:
+    """Which words may start a run that holds a phrase of the automaton."""
+    change = np.zeros(len(words.hashes) + 1, np.int32)
+    for text, first in zip(texts, words.first.tolist(), strict=False):
+        if ends := [end for end, _ in automaton.iter(text)]:
+            gaps = np.flatnonzero(np.frombuffer(text.encode("latin-1"), np.uint8) == 0x20)
+            phrase = first + np.searchsorted(gaps, ends) - PHRASE_WORDS
+            np.add.at(change, np.maximum(phrase - PHRASE_STEP + 1, first), 1)
+            np.add.at(change, phrase + 1, -1)
+    return np.cumsum(change)[:-1] > 0
+
+
+def repeated_words(texts: list[str], words: Words, ids: np.ndarray, earlier: np.ndarray, within: np.ndarray) -> np.ndarray:
+    """Which words of a part's documents lie in runs that a smaller doc_id holds.
+
+    `texts` hold the words with a space before and after each, one character per byte.
+    """
     hashes, at, doc = _runs(words)
     hashes, own = hashes & SENT_BITS, ids[doc]
-    repeated = np.isin(hashes, earlier)
-    shared = np.flatnonzero(np.isin(hashes, within))
-    order = shared[np.lexsort((own[shared], hashes[shared]))]
-    new = np.insert(hashes[order][1:] != hashes[order][:-1], 0, True)[: len(order)]
-    first = own[order][np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else own[:0]
-    repeated[order[own[order] != first]] = True
+    confirmed = np.flatnonzero(np.isin(hashes, np.concatenate([earlier, within])))
     change = np.zeros(len(words.hashes) + PASSAGE_WORDS + 1, np.int32)
-    change[at[repeated]] += 1
-    change[at[repeated] + PASSAGE_WORDS] -= 1
+    if len(confirmed):
+        samples = confirmed[np.unique(hashes[confirmed], return_index=True)[1]]
+        found = np.flatnonzero(locate(texts, words, compile_phrases(texts, words, at[samples]))[at])
+        # A phrase alone proves nothing: the whole run must be a confirmed one, and not the first of its kind.
+        repeated = np.isin(hashes[found], earlier)
+        shared = found[np.isin(hashes[found], within)]
+        order = shared[np.lexsort((own[shared], hashes[shared]))]
+        new = np.insert(hashes[order][1:] != hashes[order][:-1], 0, True)[: len(order)]
+        first = own[order][np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else own[:0]
+        starts = at[np.union1d(found[repeated], order[own[order] != first])]
+        change[starts] += 1
+        change[starts + PASSAGE_WORDS] -= 1
     return np.cumsum(change)[: len(words.hashes)] > 0
 
 
@@ -134,15 +175,20 @@ def _cut(kept: list[str], keep_spacing: bool):
             return
         batch = pa.Table.from_batches(docs).combine_chunks().to_batches()[0]
         words = read_words(batch.column("data"))
-        repeated = repeated_words(words, batch.column("doc_id").to_numpy(), unpack_hashes(runs[EARLIER]), unpack_hashes(runs[WITHIN]))
+        raw = batch.column("data").to_pylist()
+        plain = [b" ".join([b"", *text.split(), b""]) for text in raw]
+        repeated = repeated_words(
+            [text.decode("latin-1") for text in plain],
+            words, batch.column("doc_id").to_numpy(), unpack_hashes(runs[EARLIER]), unpack_hashes(runs[WITHIN]),
+        )
         texts, removed = [], []
-        for text, a, b in zip(batch.column("data").to_pylist(), words.first[:-1], words.first[1:], strict=True):
+        for text, spaced, a, b in zip(raw, plain, words.first[:-1], words.first[1:], strict=True):
             gone = repeated[a:b]
             removed.append(int(gone.sum()))
             if removed[-1]:
                 text = b" ".join(w for w, g in zip(text.split(), gone.tolist(), strict=True) if not g)
             elif not keep_spacing:
-                text = b" ".join(text.split())
+                text = spaced.strip(b" ")
             texts.append(text)
         counts = [pa.array(np.diff(words.first), pa.int64()), pa.array(removed, pa.int64())]
         columns = [batch.column("doc_id"), *counts, pa.array(texts, pa.binary()), *(batch.column(c) for c in kept)]
