@@ -190,7 +190,9 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, share: int = SHARE) -> Da
                 keep.append(100 * common >= share * (len(x) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    found = stored(_texts(docs).join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
+    # A merge join at every size: the wanted documents grow with the corpus, so no plan should count on broadcasting them.
+    texts = _texts(docs).join(wanted.hint("merge"), "doc_id", "left_semi")
+    found = stored(texts.mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
     return _both(pairs, found, "shingles").mapInArrow(confirm, "a long, b long")
 
 
