@@ -17,15 +17,15 @@ def epoch_ntz() -> Column:
     """The Unix epoch as a ``timestamp_ntz`` literal."""
     return F.lit(EPOCH_TEXT).cast("timestamp_ntz")
 
-# Epoch milliseconds accepted as candle times: years 1900 to 2200.
-_MIN_MS = -2_208_988_800_000
-_MAX_MS = 7_258_118_400_000
+
+# Epoch milliseconds that a timestamp can hold: years 1 to 9999.
+_MIN_MS = -62_135_596_800_000
+_MAX_MS = 253_402_300_799_999
 
 
 def epoch_millis_to_ntz(ms: Column) -> Column:
-    """Epoch milliseconds (bigint) to a UTC ``timestamp_ntz``; NULL when out of range."""
-    ok = ms.isNotNull() & (ms >= _MIN_MS) & (ms <= _MAX_MS)
-    return F.when(ok, F.timestamp_add("MILLISECOND", ms, epoch_ntz()))
+    """Epoch milliseconds (bigint) to a UTC ``timestamp_ntz``; NULL for times outside years 1 to 9999."""
+    return F.when(ms.between(_MIN_MS, _MAX_MS), F.timestamp_add("MILLISECOND", ms, epoch_ntz()))
 
 
 def iso_text_to_utc_ntz(text: Column) -> Column:

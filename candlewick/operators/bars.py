@@ -20,7 +20,7 @@ BAR_COLUMNS = (
 )
 
 
-def clean_bars(bars: DataFrame) -> DataFrame:
+def clean_bars(bars: DataFrame, columns=BAR_COLUMNS) -> DataFrame:
     """One row per (symbol, interval, open_time): the latest delivered version.
 
     The winner has the latest ``ingested_at``, ties to the larger ``bar_id``,
@@ -28,12 +28,12 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     ``max_by`` is combined map-side, so a key delivered many times ships one
     candidate per task into the shuffle.
     """
-    payload = F.struct(*[F.col(c) for c in BAR_COLUMNS])
+    payload = F.struct(*[F.col(c) for c in columns])
     order = F.struct(F.col("ingested_at"), F.col("bar_id"))
     return (
         bars.groupBy(*BAR_ID)
         .agg(F.max_by(payload, order).alias("_bar"))
-        .select(*[F.col(f"_bar.{c}").alias(c) for c in BAR_COLUMNS])
+        .select(*[F.col(f"_bar.{c}").alias(c) for c in columns])
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,6 @@ from candlewick.operators.bars import BAR_KEYS
 from candlewick.session import chunk_rows
 
 STRATEGIES = ("crossover", "momentum", "cyclic")
-# A parameter list is broadcast into every task; above this size it is refused.
-MAX_GRID_ROWS = 10_000
 
 
 def check_grid(grid: DataFrame) -> DataFrame:
@@ -46,22 +45,22 @@ def check_grid(grid: DataFrame) -> DataFrame:
 def valid_rows(grid: DataFrame, strategy: str) -> list[dict]:
     """The 'ok' rows of one strategy, brought to the driver (a bounded parameter list)."""
     ok = check_grid(grid).filter((F.col("verdict") == "ok") & (F.col("strategy") == strategy))
-    n = ok.count()
-    if n > MAX_GRID_ROWS:
-        raise ValueError(f"{n} grid rows exceed the sweep limit of {MAX_GRID_ROWS}")
     return [r.asDict() for r in ok.collect()]
 
 
 def _params(rows: Sequence[dict]) -> Column:
-    return F.explode(F.array(*[
-        F.struct(
-            F.lit(int(r["grid_id"])).cast("bigint").alias("grid_id"),
-            F.lit(int(r.get("short_window") or 0)).alias("short_window"),
-            F.lit(int(r.get("long_window") or 0)).alias("long_window"),
-            F.lit(float(r["initial_cash"])).alias("initial_cash"),
-        )
+    """One row per parameter set; the list is a single literal, however long it is."""
+    sets = [
+        {
+            "grid_id": r["grid_id"],
+            "short_window": r.get("short_window") or 0,
+            "long_window": r.get("long_window") or 0,
+            "initial_cash": r["initial_cash"],
+        }
         for r in rows
-    ]))
+    ]
+    schema = "array<struct<grid_id: bigint, short_window: int, long_window: int, initial_cash: double>>"
+    return F.explode(F.from_json(F.lit(json.dumps(sets)), schema))
 
 
 def _pick(size: Column, sizes: Sequence[int], prefix: str) -> Column:

@@ -8,24 +8,44 @@ from pyspark.sql import functions as F
 from candlewick.functions.numeric import is_finite
 from candlewick.operators import bars as B
 from candlewick.operators import features as FE
-from candlewick.sources.tables import read_table
+from candlewick.session import new_work_dir
+from candlewick.sources.tables import read_table, write_table
 
 
-def current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.clean_bars(read_table(spark, tables_dir, "bars"))
+def current_bars(spark: SparkSession, tables_dir: str, columns=B.BAR_COLUMNS) -> DataFrame:
+    return B.clean_bars(read_table(spark, tables_dir, "bars"), columns)
+
+
+def bar_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keys of all current bars; which delivery is current doesn't matter for them."""
+    return read_table(spark, tables_dir, "bars").select(*B.BAR_ID).distinct()
 
 
 def series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.current_closes(read_table(spark, tables_dir, "bars"))
 
 
-def prepared(spark: SparkSession, tables_dir: str, window: int = 5) -> DataFrame:
-    return FE.prepared_rows(series(spark, tables_dir), window)
+def prepared(spark: SparkSession, tables_dir: str, window: int = 5, interval: str | None = None) -> DataFrame:
+    """Feature rows of all series, or of those with one interval."""
+    bars = series(spark, tables_dir)
+    return FE.prepared_rows(bars if interval is None else bars.filter(F.col("interval") == interval), window)
+
+
+def run_clean_bars(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the current bar table to ``out_dir/bars``."""
+    return write_table(current_bars(spark, tables_dir), f"{out_dir}/bars")
+
+
+def run_bar_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the bars that price jobs cannot use, with the reason, to ``out_dir/bad_bars``."""
+    current = current_bars(spark, tables_dir, ("bar_id", *B.BAR_ID, "close"))
+    bad = B.quarantine_bad_bars(current, read_table(spark, tables_dir, "markets"))
+    return write_table(bad, f"{out_dir}/bad_bars")
 
 
 def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current vendor bar table: latest delivered version of each bar."""
-    return current_bars(spark, tables_dir)
+    return run_clean_bars(spark, tables_dir, new_work_dir(spark, "bars"))
 
 
 def conflicting_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,12 +55,12 @@ def conflicting_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current bars per series with first and last open time."""
-    return B.series_row_counts(current_bars(spark, tables_dir))
+    return B.series_row_counts(bar_times(spark, tables_dir))
 
 
 def last_n_bars(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The latest ``n`` bars of every series."""
-    return B.last_n_bars(current_bars(spark, tables_dir), n)
+    return B.last_n_bars(current_bars(spark, tables_dir, (*B.BAR_ID, "close")), n)
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,12 +70,12 @@ def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current bars with an unknown market, a missing close or a close of 0 or below."""
-    return B.quarantine_bad_bars(current_bars(spark, tables_dir), read_table(spark, tables_dir, "markets"))
+    return run_bar_quarantine(spark, tables_dir, new_work_dir(spark, "bad-bars"))
 
 
 def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holes in 1s and 1h series."""
-    return B.bar_gaps(current_bars(spark, tables_dir))
+    return B.bar_gaps(bar_times(spark, tables_dir))
 
 
 def simple_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +112,7 @@ def approx_daily_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     bars = read_table(spark, tables_dir, "bars")
     return bars.groupBy(F.to_date("open_time").alias("day")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("symbol", 12)).alias("n_symbols")
+        F.hll_sketch_estimate(F.hll_sketch_agg("symbol", 14)).alias("n_symbols")
     )
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.session import new_work_dir
 from candlewick.sources import candles, quotes
 from candlewick.sources import prices as P
-from candlewick.sources.tables import read_table
+from candlewick.sources.tables import read_table, write_table
 
 
 def decode_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,14 +27,28 @@ def payload_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.unionByName(q)
 
 
+def run_candle_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the current candle table to ``out_dir/candles`` and failed responses to ``out_dir/quarantine``."""
+    responses = read_table(spark, tables_dir, "candle_responses")
+    write_table(candles.failed_candle_responses(responses), f"{out_dir}/quarantine")
+    return write_table(candles.ingest_candles(responses), f"{out_dir}/candles")
+
+
+def run_quote_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the hourly price table to ``out_dir/prices`` and failed responses to ``out_dir/quarantine``."""
+    responses = read_table(spark, tables_dir, "quote_responses")
+    write_table(quotes.failed_quote_responses(responses), f"{out_dir}/quarantine")
+    return write_table(quotes.ingest_quotes(responses), f"{out_dir}/prices")
+
+
 def ingest_candle_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current candle table keyed by symbol, interval and open time."""
-    return candles.ingest_candles(read_table(spark, tables_dir, "candle_responses"))
+    return run_candle_ingest(spark, tables_dir, new_work_dir(spark, "candle-ingest"))
 
 
 def ingest_quote_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current hourly price table keyed by asset and UTC time."""
-    return quotes.ingest_quotes(read_table(spark, tables_dir, "quote_responses"))
+    return run_quote_ingest(spark, tables_dir, new_work_dir(spark, "quote-ingest"))
 
 
 def provisional_candles(spark: SparkSession, tables_dir: str) -> DataFrame:

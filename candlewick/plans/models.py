@@ -21,7 +21,7 @@ def run_direction_classifier(spark: SparkSession, tables_dir: str, out_dir: str,
     Features use only the row and its predecessor; the feature table is
     written once and read by both the fit and the prediction.
     """
-    prep = prepared(spark, tables_dir).filter(F.col("interval") == "1h")
+    prep = prepared(spark, tables_dir, interval="1h")
     feats = M.direction_features(SG.signal_frame(prep, ahead=1)).filter(F.col("actual").isNotNull())
     cols = ["symbol", "interval", "open_time", "actual", *M.DIRECTION_FEATURES]
     feats.select(*cols).write.mode("overwrite").parquet(f"{out_dir}/features")

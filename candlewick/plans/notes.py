@@ -39,14 +39,14 @@ def latest_note_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def note_action_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often buy/sell label actions call the next hourly move right, per symbol."""
     notes = _notes(spark, tables_dir)
-    moves = N.note_moves(prepared(spark, tables_dir), notes)
+    moves = N.note_moves(prepared(spark, tables_dir, interval="1h"), notes)
     scored = moves.filter(F.col("label_action").isin("BUY", "SELL") & F.col("move").isNotNull())
     return SG.directional_scores(scored, ["symbol"], F.col("label_action"), F.col("move"))
 
 
 def note_driven_backtest(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:
     """Hourly series traded on the latest note available by each bar's close."""
-    gov = N.governing_notes(prepared(spark, tables_dir), _notes(spark, tables_dir))
+    gov = N.governing_notes(prepared(spark, tables_dir, interval="1h"), _notes(spark, tables_dir))
     sig = SG.signal_frame(gov.withColumn("action", F.coalesce(F.col("note_action"), F.lit("HOLD"))))
     acct = PF.trade(sig, action_target(F.col("action")), cash)
     return acct.select(

@@ -10,7 +10,8 @@ from candlewick.operators import portfolio as PF
 from candlewick.operators import signals as SG
 from candlewick.plans.bars import prepared
 from candlewick.plans.signals import signals
-from candlewick.sources.tables import read_table
+from candlewick.session import new_work_dir
+from candlewick.sources.tables import read_table, write_table
 
 KEYS = ("symbol", "interval")
 ACCOUNT = ("position", "executed", "units", "cash", "portfolio_value")
@@ -32,16 +33,21 @@ def momentum_account(sig: DataFrame, cash: float = 1000.0) -> DataFrame:
     return PF.trade(s, action_target(F.col("lagged_signal")), cash)
 
 
-def cyclic_backtest(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:
-    """Trade the repeating schedule on every prepared series, showing crossover columns."""
-    return cyclic_account(signals(spark, tables_dir), cash).select(
+def run_cyclic_backtest(spark: SparkSession, tables_dir: str, out_dir: str, cash: float = 1000.0) -> DataFrame:
+    """Trade the repeating schedule; write the account per bar to ``out_dir/accounts``.
+
+    Series left out for a prepared close of 0 or below are listed in ``out_dir/rejected_series``.
+    """
+    write_table(PF.rejected_series(prepared(spark, tables_dir)), f"{out_dir}/rejected_series")
+    account = cyclic_account(signals(spark, tables_dir), cash).select(
         *KEYS, "open_time", "close", "short_ma", "long_ma", "signal", "label", "action", *ACCOUNT
     )
+    return write_table(account, f"{out_dir}/accounts")
 
 
-def cyclic_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Series left out of the backtests for a prepared close of 0 or below."""
-    return PF.rejected_series(prepared(spark, tables_dir))
+def cyclic_backtest(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:
+    """Trade the repeating schedule on every prepared series, showing crossover columns."""
+    return run_cyclic_backtest(spark, tables_dir, new_work_dir(spark, "cyclic-backtest"), cash)
 
 
 def crossover_backtest(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:

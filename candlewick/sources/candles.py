@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.numeric import finite_or_null
+from candlewick.functions.payload import decimal_or_null, parse_whole_json
 from candlewick.functions.timefmt import epoch_millis_to_ntz
 
 # Positions of the candle fields inside one candle array.
@@ -45,8 +45,7 @@ def classify(responses: DataFrame) -> DataFrame:
     ``unexpected_shape`` (any other non-array JSON) or ``wrong_field_count``
     (an element that is not an array of 12 fields).  An empty array is good.
     """
-    v = F.try_parse_json(F.col("payload"))
-    df = responses.withColumn("_v", v).withColumn(
+    df = responses.withColumn("_v", parse_whole_json(F.col("payload"))).withColumn(
         "_candles", F.try_variant_get(F.col("_v"), "$", "array<array<string>>")
     )
     code = F.try_variant_get(F.col("_v"), "$.code", "string")
@@ -73,7 +72,7 @@ def _text(e: Column, name: str) -> Column:
 
 
 def _number(e: Column, name: str) -> Column:
-    return finite_or_null(_text(e, name).try_cast("double"))
+    return decimal_or_null(_text(e, name))
 
 
 def _millis(e: Column, name: str) -> Column:

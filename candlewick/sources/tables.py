@@ -49,3 +49,9 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed Parquet table with its declared schema (no inference)."""
     return spark.read.schema(schema_of(name)).parquet(table_path(tables_dir, name))
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a result table and return it as stored."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

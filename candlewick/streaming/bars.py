@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from candlewick.functions.text import action_target, upper_action
 from candlewick.functions.timefmt import interval_seconds
@@ -24,7 +23,7 @@ from candlewick.operators import signals as SG
 from candlewick.plans.strategies import crossover_account
 from candlewick.session import materialize, new_work_dir
 from candlewick.sources import keyed as K
-from candlewick.sources.tables import read_table, schema_of
+from candlewick.sources.tables import read_table
 from candlewick.streaming.common import read_stream, run_micro_batches
 
 SERIES = ("symbol", "interval")
@@ -53,31 +52,30 @@ def touched_series(batch: DataFrame) -> DataFrame:
 def current_series_bars(spark: SparkSession, state: str, touched: DataFrame) -> DataFrame:
     """Current bars of the touched series only (state partitions pruned by bucket)."""
     buckets = [r[0] for r in touched.select(K.bucket_part(*SERIES, buckets=STATE_BUCKETS)).distinct().collect()]
-    cur = spark.read.schema(schema_of("bars").add(K.PART, IntegerType())).parquet(state)
-    cur = cur.filter(F.floor(F.col(K.PART) / 1_000_000).isin(buckets))
-    return cur.join(touched, list(SERIES), "left_semi").drop(K.PART)
+    cur = K.read_current(spark, state, where=F.floor(F.col(K.PART) / 1_000_000).isin(buckets))
+    return cur.join(touched, list(SERIES), "left_semi")
 
 
-def current_series_tail(spark: SparkSession, state: str, cutoffs: DataFrame, schema=None) -> DataFrame:
+def current_series_tail(spark: SparkSession, state: str, cutoffs: DataFrame) -> DataFrame:
     """Rows of some series from a per-series cutoff time on.
 
-    Reads the current-bars state (or, with ``schema``, another table
-    partitioned the same way).  ``cutoffs`` holds (symbol, interval,
+    Reads the current-bars state, or another table partitioned the same way.  ``cutoffs`` holds (symbol, interval,
     _cutoff).  Partitions are pruned by series bucket and by month (from the
     earliest cutoff, one value brought to the driver); rows are then cut per
     series.
     """
     buckets = [r[0] for r in cutoffs.select(K.bucket_part(*SERIES, buckets=STATE_BUCKETS)).distinct().collect()]
     low = cutoffs.agg(F.min("_cutoff")).first()[0]
-    cur = spark.read.schema((schema or schema_of("bars")).add(K.PART, IntegerType())).parquet(state)
-    cur = cur.filter(
-        F.floor(F.col(K.PART) / 1_000_000).isin(buckets)
-        & (F.pmod(F.col(K.PART), F.lit(1_000_000)) >= K.month_part(F.lit(low).cast("timestamp_ntz")))
+    cur = K.read_current(
+        spark,
+        state,
+        where=F.floor(F.col(K.PART) / 1_000_000).isin(buckets)
+        & (F.pmod(F.col(K.PART), F.lit(1_000_000)) >= K.month_part(F.lit(low).cast("timestamp_ntz"))),
     )
     return (
         cur.join(cutoffs, list(SERIES))
         .filter(F.col("open_time") >= F.col("_cutoff"))
-        .drop("_cutoff", K.PART)
+        .drop("_cutoff")
     )
 
 
@@ -104,7 +102,7 @@ def run_latest_features_stream(spark, tables_dir, out_dir, max_files_per_trigger
         # as_of; only series without one, or whose tail holds no prepared
         # row (e.g. recent closes corrected to missing), read their history.
         latest = None
-        if K.path_exists(spark, out):
+        if K.table_exists(spark, out):
             prev = K.read_current(spark, out, live="as_of").select(*SERIES, "as_of")
             span = interval_seconds(F.col("interval")) * F.lit(TAIL_BARS)
             cutoffs = (
@@ -154,7 +152,7 @@ def run_equity_stream(spark, tables_dir, out_dir, max_files_per_trigger=None) ->
 
     def restarted(since: DataFrame) -> DataFrame:
         sig, served = tail_signals(spark, state, since)
-        old = current_series_tail(spark, curve, _cutoffs(served), schema=curve_schema)
+        old = current_series_tail(spark, curve, _cutoffs(served))
         seeds = (
             old.filter(F.col("portfolio_value").isNotNull())
             .join(served, list(SERIES))
@@ -177,7 +175,7 @@ def run_equity_stream(spark, tables_dir, out_dir, max_files_per_trigger=None) ->
     def process(batch: DataFrame, epoch: int) -> None:
         merge_bars(batch, state)
         touched = batch.groupBy(*SERIES).agg(F.min("open_time").alias("_since"))
-        if K.path_exists(spark, curve):
+        if K.table_exists(spark, curve):
             tail = materialize(restarted(touched))
             done = tail.select(*SERIES, "_since").distinct()
         else:
@@ -194,9 +192,9 @@ def run_equity_stream(spark, tables_dir, out_dir, max_files_per_trigger=None) ->
         new = full if tail is None else full.unionByName(
             tail.filter(F.col("open_time") >= F.col("_since")).drop("_since")
         )
-        if K.path_exists(spark, curve):
+        if K.table_exists(spark, curve):
             scope = rest.withColumn("_since", F.lit(None).cast("timestamp_ntz")).unionByName(done)
-            old = K.read_current(spark, curve, live="portfolio_value", schema=curve_schema)
+            old = K.read_current(spark, curve, live="portfolio_value")
             old = old.join(scope, list(SERIES)).filter(
                 F.col("_since").isNull() | (F.col("open_time") >= F.col("_since"))
             ).select(*SERIES, "open_time")
@@ -259,7 +257,6 @@ def run_alert_stream(spark, tables_dir, out_dir, max_files_per_trigger=None) ->
     alerts from that bar on are replaced; other series are recomputed whole.
     """
     state, out = f"{out_dir}/state", f"{out_dir}/alerts"
-    alert_schema = "symbol string, interval string, open_time timestamp_ntz, close double, signal string, _epoch bigint"
 
     def whole(touched: DataFrame) -> DataFrame:
         cur = current_series_bars(spark, state, touched)
@@ -272,10 +269,10 @@ def run_alert_stream(spark, tables_dir, out_dir, max_files_per_trigger=None) ->
     def process(batch: DataFrame, epoch: int) -> None:
         merge_bars(batch, state)
         touched = batch.groupBy(*SERIES).agg(F.min("open_time").alias("_since"))
-        if not K.path_exists(spark, out):
+        if not K.table_exists(spark, out):
             new = whole(touched.select(*SERIES))
         else:
-            old = K.read_current(spark, out, live="signal", schema=spark.createDataFrame([], alert_schema).schema)
+            old = K.read_current(spark, out, live="signal")
             # a new series never passes the tail check (its first bar is _since)
             tail_alerts, served = alerts_since(spark, state, touched)
             rest = touched.join(served, list(SERIES), "left_anti").select(*SERIES)

@@ -14,6 +14,7 @@ from candlewick.plans import merge as PM
 from candlewick.plans import notes as PN
 from candlewick.plans import signals as PS
 from candlewick.plans import strategies as PT
+from candlewick.sources import keyed as K
 from candlewick.streaming import bars as SB
 from candlewick.streaming import ingest as SI
 from candlewick.streaming import notes as SN
@@ -200,5 +201,5 @@ def test_equity_stream_restarts_accounts_from_stored_curve(spark, src, tmp_path)
         assert g[k].as_of == r.as_of and g[k].position == r.position, k
         for c in ("units", "cash", "portfolio_value"):
             assert g[k][c] == pytest.approx(r[c], rel=1e-9), (k, c)
-    curve = spark.read.parquet(os.path.join(out, "curve")).filter(F.col("portfolio_value").isNotNull())
+    curve = K.read_current(spark, os.path.join(out, "curve"), live="portfolio_value")
     assert curve.count() == acc.count()
