@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from candlewick.llm.words import binary_column, word_ranges
 
 #: Distinct words kept between batches; the table starts afresh beyond it.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 250_000
 
 #: A word of Latin letters with plain punctuation after it, as most words are.  Byte-level
 #: pre-tokenizers cut it into these groups, and take the space as part of the letters.
