@@ -49,6 +49,13 @@ def ntz_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
 
 
+def floor_time(ts: Column, seconds: Column | int) -> Column:
+    """Start of the period of ``seconds`` since the epoch that holds a ``timestamp_ntz``."""
+    span = (F.lit(seconds) if isinstance(seconds, int) else seconds).cast("bigint") * F.lit(1_000_000)
+    micros = ntz_micros(ts)
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, span), epoch_ntz())
+
+
 def interval_seconds(interval: Column) -> Column:
     """Length in seconds of a bar interval such as ``1s``, ``15m``, ``1h``, ``4h``, ``1d``, ``1w``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.numeric import finite_or_null, is_finite
-from candlewick.functions.timefmt import interval_seconds, ntz_micros
+from candlewick.functions.timefmt import floor_time, interval_seconds, ntz_micros
 from candlewick.operators import series as S
 from candlewick.session import chunk_rows
 
@@ -145,3 +145,60 @@ def bar_gaps(clean: DataFrame) -> DataFrame:
             (F.floor(diff / step_us) - 1).cast("bigint").alias("missing_bars"),
         )
     )
+
+
+def resample(clean: DataFrame) -> DataFrame:
+    """Hourly candles of 1s series, and daily candles of 1s and 1h series.
+
+    Missing prices (also those of 0 or below) and missing volumes are skipped
+    column by column; periods without bars are absent.  All bars are first rolled
+    up to hours, so only hourly rows are copied for both targets.
+    """
+
+    def rolled(time: str, n_bars: Column) -> list[Column]:
+        at = F.col(time)
+        return [
+            F.min_by("open", F.when(F.col("open").isNotNull(), at)).alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", F.when(F.col("close").isNotNull(), at)).alias("close"),
+            F.sum("volume").alias("volume"),
+            F.sum("quote_volume").alias("quote_volume"),
+            F.sum("num_trades").alias("num_trades"),
+            n_bars.alias("n_bars"),
+        ]
+
+    prices = {c: F.when(is_finite(F.col(c)) & (F.col(c) > 0), F.col(c)) for c in ("open", "high", "low", "close")}
+    volumes = {c: finite_or_null(F.col(c)) for c in ("volume", "quote_volume")}
+    bars = clean.filter(F.col("interval").isin("1s", "1h")).withColumns(prices | volumes)
+    hours = bars.groupBy(*BAR_KEYS, floor_time(F.col("open_time"), 3600).alias("hour")).agg(
+        *rolled("open_time", F.count(F.lit(1)))
+    )
+    targets = F.when(F.col("interval") == "1s", F.array(F.lit("1h"), F.lit("1d"))).otherwise(F.array(F.lit("1d")))
+    rows = hours.withColumn("target", F.explode(targets))
+    start = floor_time(F.col("hour"), interval_seconds(F.col("target")))
+    return rows.groupBy(*BAR_KEYS, "target", start.alias("period_start")).agg(*rolled("hour", F.sum("n_bars")))
+
+
+def repair(vendor: DataFrame, service: DataFrame) -> DataFrame:
+    """Hourly bars of the vendor, with closed candles of the candle service where the vendor has no usable close.
+
+    ``source`` tells where a row comes from: ``vendor``, ``service``, or ``none``
+    for a vendor bar that nothing can repair, whose close is then NULL.
+    """
+    columns = ("open", "high", "low", "close", "volume", "num_trades")
+    key = ["symbol", "open_time"]
+    own, other = (
+        df.filter(F.col("interval") == "1h").select(*key, F.struct(*columns).alias(name))
+        for df, name in (
+            (vendor, "_vendor"),
+            (service.filter((F.col("close") > 0) & (F.col("close_time") < F.col("requested_at"))), "_service"),
+        )
+    )
+    close = F.col("_vendor.close")
+    source = F.when(is_finite(close) & (close > 0), "vendor").when(F.col("_service").isNotNull(), "service").otherwise("none")
+    rows = own.join(other, key, "full").withColumn("source", source)
+    found = {c: F.when(F.col("source") == "service", F.col(f"_service.{c}")).otherwise(F.col(f"_vendor.{c}")) for c in columns}
+    found["close"] = F.when(F.col("source") != "none", found["close"])
+    found["num_trades"] = found["num_trades"].cast("bigint")
+    return rows.select(*key, *(c.alias(name) for name, c in found.items()), "source")

@@ -91,6 +91,7 @@ def crossover_sweep(series: DataFrame, rows: Sequence[dict], keys: Sequence[str]
         for n in sizes:
             df = df.withColumn(f"_ma{n}", S.full_frame(F.avg, F.col("close"), w, n))
         df = df.withColumn("prev_close", F.lag("close").over(w))
+        df = df.drop("open_time", "returns", "rolling_mean", "rolling_std")
         df = df.withColumn("_p", _params(rs)).select("*", "_p.*").drop("_p")
         df = df.withColumn("short_ma", _pick(F.col("short_window"), sizes, "_ma")).withColumn(
             "long_ma", _pick(F.col("long_window"), sizes, "_ma")
@@ -98,11 +99,11 @@ def crossover_sweep(series: DataFrame, rows: Sequence[dict], keys: Sequence[str]
         gw = S.chunk_window(gkeys, "step")
         df = df.withColumn("regime", SG.regime(F.col("short_ma"), F.col("long_ma")))
         df = df.withColumn("signal", SG.crossover(F.col("regime"), F.lag("regime").over(gw)))
-        df = S.own_rows(df.drop(*[f"_ma{n}" for n in sizes]))
+        df = S.own_rows(df).select(*gkeys, S.CHUNK, "step", "close", "prev_close", "signal", "initial_cash")
         acct = PF.trade(df, action_target(F.col("signal")), F.col("initial_cash"), keys=gkeys)
         parts.append(
             acct.groupBy(*gkeys).agg(
-                F.max_by("portfolio_value", "step").alias("final_value"),
+                PF.final_value(),
                 F.count_if(F.col("executed")).alias("n_trades"),
             )
         )
@@ -118,10 +119,10 @@ def momentum_sweep(series: DataFrame, rows: Sequence[dict], keys: Sequence[str]
     for fw in sorted({int(r["feature_window"]) for r in rows}):
         rs = [r for r in rows if int(r["feature_window"]) == fw]
         sig = SG.signal_frame(FE.prepared_rows(series, fw, keys), keys=keys)
-        sig = sig.withColumn("_p", _params(rs)).select("*", "_p.*").drop("_p")
+        sig = sig.select(*keys, S.CHUNK, "step", "close", "prev_close", "returns", "lagged_signal", _params(rs).alias("_p"))
+        sig = sig.select("*", "_p.grid_id", "_p.initial_cash").drop("_p")
         acct = PF.trade(sig, action_target(F.col("lagged_signal")), F.col("initial_cash"), keys=gkeys)
-        scores = SG.directional_scores(acct, gkeys, F.col("lagged_signal"), F.col("returns"))
-        parts.append(PF.final_values(acct, gkeys).join(scores, gkeys))
+        parts.append(SG.directional_scores(acct, gkeys, F.col("lagged_signal"), F.col("returns"), PF.final_value()))
     return _union(
         parts, spark,
         "grid_id bigint, symbol string, interval string, final_value double, correct bigint, total bigint, accuracy double",

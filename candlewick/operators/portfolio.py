@@ -102,18 +102,25 @@ def trade(
     )
 
 
-def rejected_series(prepared: DataFrame, keys: Sequence[str] = ("symbol", "interval")) -> DataFrame:
-    """Series that cannot be traded: a prepared close of 0 or below."""
+def rejected_series(
+    prepared: DataFrame, keys: Sequence[str] = ("symbol", "interval"), time_col: str = "open_time"
+) -> DataFrame:
+    """Series that cannot be traded: how many prepared closes are 0 or below, and the time of the first one."""
+    bad = F.col("close") <= 0
     return (
         prepared.groupBy(*keys)
-        .agg(F.min("close").alias("min_close"), F.count_if(F.col("close") <= 0).alias("n_nonpositive"))
-        .filter(F.col("min_close") <= 0)
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(bad).alias("n_bad"),
+            F.min(F.when(bad, F.col(time_col))).alias("first_bad_time"),
+        )
+        .filter("n_bad > 0")
     )
 
 
-def final_values(account: DataFrame, keys: Sequence[str] = ("symbol", "interval"), order: str = "step") -> DataFrame:
-    """Portfolio value on the last row of each series (an open position is valued, not sold)."""
-    return account.groupBy(*keys).agg(F.max_by("portfolio_value", order).alias("final_value"))
+def final_value(order: str = "step") -> Column:
+    """Aggregate: the portfolio value on the last row (an open position is valued, not sold)."""
+    return F.max_by("portfolio_value", order).alias("final_value")
 
 
 def _earliest_first(dd: Column, order: Column) -> Column:

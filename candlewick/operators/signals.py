@@ -89,11 +89,12 @@ def signal_frame(
     return S.own_rows(df)
 
 
-def directional_scores(df: DataFrame, keys: Sequence[str], call: Column, move: Column) -> DataFrame:
+def directional_scores(df: DataFrame, keys: Sequence[str], call: Column, move: Column, *also: Column) -> DataFrame:
     """Per series: calls that were 'buy'/'sell' (any case), how many matched the move.
 
     ``correct`` counts a buy followed by a rise or a sell followed by a fall;
     a flat or unknown move makes a call wrong.  ``accuracy`` is 0 with no calls.
+    Further aggregates in ``also`` come before these columns.
     """
     c = F.lower(call)
     scored = c.isin("buy", "sell")
@@ -101,6 +102,7 @@ def directional_scores(df: DataFrame, keys: Sequence[str], call: Column, move: C
     return (
         df.groupBy(*keys)
         .agg(
+            *also,
             F.count_if(scored & right).alias("correct"),
             F.count_if(scored).alias("total"),
         )

@@ -78,6 +78,12 @@ def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.bar_gaps(bar_times(spark, tables_dir))
 
 
+def resample_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly and daily candles rolled up from finer bars."""
+    wanted = (*B.BAR_ID, "open", "high", "low", "close", "volume", "quote_volume", "num_trades")
+    return B.resample(current_bars(spark, tables_dir, wanted))
+
+
 def simple_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-bar simple return of every series."""
     return FE.feature_rows(series(spark, tables_dir), 2).select(

@@ -164,6 +164,43 @@ CROSSOVER_ACCURACY = "WITH" + SIGNALS + _NEXT_MOVE_SCORES.format(call="signal")
 
 CYCLIC_ACCURACY = "WITH" + SIGNALS + _NEXT_MOVE_SCORES.format(call="cycle_action")
 
+REJECTED_SERIES = "WITH" + SIGNALS + """
+SELECT symbol, interval, count(*) AS n_rows, count(*) FILTER (close <= 0) AS n_bad,
+       min(open_time) FILTER (close <= 0) AS first_bad_time
+FROM sig GROUP BY ALL HAVING count(*) FILTER (close <= 0) > 0"""
+
+RESAMPLE_BARS = "WITH" + CURRENT_BARS + """,
+t AS (
+  SELECT *, date_trunc('hour', open_time) AS period_start, '1h' AS target FROM cur WHERE interval = '1s'
+  UNION ALL
+  SELECT *, date_trunc('day', open_time)::TIMESTAMP, '1d' FROM cur WHERE interval IN ('1s', '1h')
+)
+SELECT symbol, interval, target, period_start,
+  arg_min(open, open_time) FILTER (isfinite(open) AND open > 0) AS open,
+  max(high) FILTER (isfinite(high) AND high > 0) AS high,
+  min(low) FILTER (isfinite(low) AND low > 0) AS low,
+  arg_max(close, open_time) FILTER (isfinite(close) AND close > 0) AS close,
+  sum(volume) FILTER (isfinite(volume)) AS volume,
+  sum(quote_volume) FILTER (isfinite(quote_volume)) AS quote_volume,
+  sum(num_trades)::BIGINT AS num_trades, count(*) AS n_bars
+FROM t GROUP BY ALL"""
+
+USD_PRICES = "WITH" + CURRENT_BARS + """,
+asset AS (SELECT symbol, arg_min(quote_asset, market_id) AS quote_asset FROM markets GROUP BY symbol),
+rate AS (
+  SELECT currency, rate_time, arg_max(usd_per_unit, (published_at, rate_id)) AS rate
+  FROM quote_rates WHERE isfinite(usd_per_unit) AND usd_per_unit > 0 GROUP BY ALL
+),
+rated AS (
+  SELECT cur.*, quote_asset, CASE WHEN quote_asset = 'USD' THEN 1.0::DOUBLE ELSE rate END AS usd_rate
+  FROM cur JOIN asset USING (symbol)
+  ASOF LEFT JOIN rate ON rate.currency = asset.quote_asset AND rate.rate_time <= cur.close_time
+)
+SELECT symbol, interval, open_time, quote_asset, usd_rate,
+  CASE WHEN isfinite(close) THEN close * usd_rate END AS close_usd,
+  CASE WHEN isfinite(quote_volume) THEN quote_volume * usd_rate END AS quote_volume_usd
+FROM rated"""
+
 BUY_AND_HOLD_VALUE = "WITH" + SIGNALS + """
 SELECT symbol, interval, arg_min(close, step) AS first_close, arg_max(close, step) AS last_close,
        1000 * arg_max(close, step) / arg_min(close, step) AS final_value

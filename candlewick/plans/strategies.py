@@ -2,35 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.text import action_target, upper_action
 from candlewick.operators import portfolio as PF
 from candlewick.operators import signals as SG
+from candlewick.operators.series import CHUNK
 from candlewick.plans.bars import prepared
 from candlewick.plans.signals import signals
 from candlewick.session import new_work_dir
 from candlewick.sources.tables import read_table, write_table
 
 KEYS = ("symbol", "interval")
+STRATEGIES = ("cyclic", "crossover", "momentum")
+STRATEGY_KEYS = ("strategy", *KEYS)
 ACCOUNT = ("position", "executed", "units", "cash", "portfolio_value")
 
 
-def cyclic_account(sig: DataFrame, cash: float = 1000.0) -> DataFrame:
-    """Trade the five-step schedule's action column."""
-    return PF.trade(sig.withColumn("action", F.col("cycle_action")), action_target(F.col("cycle_action")), cash)
+def _rows(sig: DataFrame, *columns) -> DataFrame:
+    """What trading needs of the signal rows, and the given columns: the account scan stores its input."""
+    return sig.select(*KEYS, CHUNK, "step", "open_time", "close", "prev_close", *columns)
+
+
+def cyclic_account(sig: DataFrame, cash: float = 1000.0, shown: Sequence[str] = ()) -> DataFrame:
+    """Trade the five-step schedule's action column, keeping the columns ``shown``."""
+    rows = _rows(sig, F.col("cycle_action").alias("action"), *shown)
+    return PF.trade(rows, action_target(F.col("action")), cash)
 
 
 def crossover_account(sig: DataFrame, cash: float = 1000.0) -> DataFrame:
     """Trade the crossover signal."""
-    return PF.trade(sig.withColumn("action", upper_action(F.col("signal"))), action_target(F.col("signal")), cash)
+    rows = _rows(sig, upper_action(F.col("signal")).alias("action"))
+    return PF.trade(rows, action_target(F.col("action")), cash)
+
+
+def momentum_account(sig: DataFrame, cash: float = 1000.0, shown: Sequence[str] = ()) -> DataFrame:
+    """Trade the lagged momentum signal, keeping the columns ``shown``."""
+    rows = _rows(sig, "lagged_signal", upper_action(F.col("lagged_signal")).alias("action"), *shown)
+    return PF.trade(rows, action_target(F.col("lagged_signal")), cash)
 
 
-def momentum_account(sig: DataFrame, cash: float = 1000.0) -> DataFrame:
-    """Trade the lagged momentum signal."""
-    s = sig.withColumn("action", upper_action(F.col("lagged_signal")))
-    return PF.trade(s, action_target(F.col("lagged_signal")), cash)
+def all_accounts(sig: DataFrame, cash: float = 1000.0) -> DataFrame:
+    """The accounts of all three strategies, told apart by ``strategy``, from one pass over the signals."""
+    signal = {"cyclic": "cycle_action", "crossover": "signal", "momentum": "lagged_signal"}
+    targets = [F.struct(F.lit(s).alias("strategy"), action_target(F.col(c)).alias("target")) for s, c in signal.items()]
+    return PF.trade(_rows(sig, F.inline(F.array(*targets))), F.col("target"), cash, keys=STRATEGY_KEYS)
 
 
 def run_cyclic_backtest(spark: SparkSession, tables_dir: str, out_dir: str, cash: float = 1000.0) -> DataFrame:
@@ -39,7 +58,7 @@ def run_cyclic_backtest(spark: SparkSession, tables_dir: str, out_dir: str, cash
     Series left out for a prepared close of 0 or below are listed in ``out_dir/rejected_series``.
     """
     write_table(PF.rejected_series(prepared(spark, tables_dir)), f"{out_dir}/rejected_series")
-    account = cyclic_account(signals(spark, tables_dir), cash).select(
+    account = cyclic_account(signals(spark, tables_dir), cash, ("short_ma", "long_ma", "signal", "label")).select(
         *KEYS, "open_time", "close", "short_ma", "long_ma", "signal", "label", "action", *ACCOUNT
     )
     return write_table(account, f"{out_dir}/accounts")
@@ -59,21 +78,15 @@ def crossover_backtest(spark: SparkSession, tables_dir: str, cash: float = 1000.
 
 def momentum_backtest(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:
     """Trade the lagged momentum signal, showing each bar's signal and actual move."""
-    return momentum_account(signals(spark, tables_dir), cash).select(
+    return momentum_account(signals(spark, tables_dir), cash, ("actual",)).select(
         *KEYS, "open_time", "close", F.col("lagged_signal").alias("signal"), "actual", "action", *ACCOUNT
     )
 
 
-def momentum_score_table(account: DataFrame) -> DataFrame:
-    """Final value and directional accuracy per series from momentum account rows."""
-    scores = SG.directional_scores(account, KEYS, F.col("lagged_signal"), F.col("returns"))
-    return PF.final_values(account).join(scores, list(KEYS))
-
-
 def momentum_scores(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:
     """Final account value and directional accuracy of the lagged momentum strategy."""
-    acc = momentum_account(signals(spark, tables_dir), cash)
-    return momentum_score_table(acc).select(*KEYS, "final_value", "correct", "total", "accuracy")
+    account = momentum_account(signals(spark, tables_dir), cash, ("returns",))
+    return SG.directional_scores(account, KEYS, F.col("lagged_signal"), F.col("returns"), PF.final_value())
 
 
 def crossover_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,11 +103,15 @@ def cyclic_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strategy_final_values(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:
     """Final value per series of the cyclic, crossover and momentum strategies."""
-    s = signals(spark, tables_dir)
-    cyc = PF.final_values(cyclic_account(s, cash)).withColumnRenamed("final_value", "cyclic_value")
-    cro = PF.final_values(crossover_account(s, cash)).withColumnRenamed("final_value", "crossover_value")
-    mom = PF.final_values(momentum_account(s, cash)).withColumnRenamed("final_value", "momentum_value")
-    return cyc.join(cro, list(KEYS)).join(mom, list(KEYS))
+    accounts = all_accounts(signals(spark, tables_dir), cash)
+    own = (F.when(F.col("strategy") == s, F.col("step")) for s in STRATEGIES)
+    values = (F.max_by("portfolio_value", at).alias(f"{s}_value") for s, at in zip(STRATEGIES, own, strict=True))
+    return accounts.groupBy(*KEYS).agg(*values)
+
+
+def rejected_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series that no strategy trades because of a prepared close of 0 or below, and where those begin."""
+    return PF.rejected_series(prepared(spark, tables_dir))
 
 
 def buy_and_hold_value(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:
@@ -117,22 +134,13 @@ def buy_and_hold_value(spark: SparkSession, tables_dir: str, cash: float = 1000.
 
 def trade_log(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:
     """Every executed order of the three strategies with price, units and account after it."""
-    s = signals(spark, tables_dir)
-
-    def orders(acc: DataFrame, name: str) -> DataFrame:
-        return acc.filter(F.col("executed")).select(
-            F.lit(name).alias("strategy"), *KEYS, "open_time",
-            F.when(F.col("position") == 1, "BUY").otherwise("SELL").alias("side"),
-            F.col("close").alias("price"),
-            (F.col("portfolio_value") / F.col("close")).alias("units"),
-            F.col("cash").alias("cash_after"),
-            F.col("portfolio_value").alias("value_after"),
-        )
-
-    return (
-        orders(cyclic_account(s, cash), "cyclic")
-        .unionByName(orders(crossover_account(s, cash), "crossover"))
-        .unionByName(orders(momentum_account(s, cash), "momentum"))
+    return all_accounts(signals(spark, tables_dir), cash).filter("executed").select(
+        *STRATEGY_KEYS, "open_time",
+        F.when(F.col("position") == 1, "BUY").otherwise("SELL").alias("side"),
+        F.col("close").alias("price"),
+        (F.col("portfolio_value") / F.col("close")).alias("units"),
+        F.col("cash").alias("cash_after"),
+        F.col("portfolio_value").alias("value_after"),
     )
 
 
@@ -167,23 +175,6 @@ def venue_accuracy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _accounts(spark: SparkSession, tables_dir: str, cash: float):
-    s = signals(spark, tables_dir)
-    return [
-        ("cyclic", cyclic_account(s, cash)),
-        ("crossover", crossover_account(s, cash)),
-        ("momentum", momentum_account(s, cash)),
-    ]
-
-
-def _per_strategy(spark: SparkSession, tables_dir: str, cash: float, measure) -> DataFrame:
-    parts = [measure(acc).select(F.lit(name).alias("strategy"), "*") for name, acc in _accounts(spark, tables_dir, cash)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def max_drawdown(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:
     """Deepest fall of each strategy's account below its running peak, per series.
 
@@ -191,7 +182,7 @@ def max_drawdown(spark: SparkSession, tables_dir: str, cash: float = 1000.0) ->
     final value: ``max_drawdown`` is the largest ``1 - value / peak`` along
     the series, with the peak and trough it was measured between.
     """
-    return _per_strategy(spark, tables_dir, cash, PF.drawdowns)
+    return PF.drawdowns(all_accounts(signals(spark, tables_dir), cash), STRATEGY_KEYS)
 
 
 def strategy_turnover(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:
@@ -200,7 +191,7 @@ def strategy_turnover(spark: SparkSession, tables_dir: str, cash: float = 1000.0
     A strategy that trades many times a day and holds for a bar or two is
     mostly trading on noise; this shows which series and strategies do.
     """
-    return _per_strategy(spark, tables_dir, cash, PF.turnover)
+    return PF.turnover(all_accounts(signals(spark, tables_dir), cash), STRATEGY_KEYS)
 
 
 def strategy_risk_report(spark: SparkSession, tables_dir: str, cash: float = 1000.0) -> DataFrame:
@@ -211,14 +202,10 @@ def strategy_risk_report(spark: SparkSession, tables_dir: str, cash: float = 100
     the total return divided by the maximum drawdown (NULL when the account
     never fell).  Each account is computed once and feeds both measures.
     """
-    parts = []
-    for name, acc in _accounts(spark, tables_dir, cash):
-        dd = PF.drawdowns(acc).select(*KEYS, "final_value", "max_drawdown")
-        to = PF.turnover(acc).select(*KEYS, "n_orders", "orders_per_day", "avg_hold_hours")
-        parts.append(dd.join(to, list(KEYS)).select(F.lit(name).alias("strategy"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    accounts = all_accounts(signals(spark, tables_dir), cash)
+    falls = PF.drawdowns(accounts, STRATEGY_KEYS).select(*STRATEGY_KEYS, "final_value", "max_drawdown")
+    orders = PF.turnover(accounts, STRATEGY_KEYS).select(*STRATEGY_KEYS, "n_orders", "orders_per_day", "avg_hold_hours")
+    out = falls.join(orders, list(STRATEGY_KEYS))
     per_series = Window.partitionBy(*KEYS).orderBy(F.col("final_value").desc(), F.col("strategy"))
     ratio = F.when(
         F.col("max_drawdown") > 0, (F.col("final_value") / F.lit(cash) - F.lit(1.0)) / F.col("max_drawdown")

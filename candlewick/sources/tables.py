@@ -30,6 +30,10 @@ SCHEMAS: dict[str, str] = {
         "note_id bigint, symbol string, noted_at timestamp_ntz, received_at timestamp_ntz, "
         "desk string, label string, text string"
     ),
+    "quote_rates": (
+        "rate_id bigint, currency string, rate_time timestamp_ntz, usd_per_unit double, "
+        "published_at timestamp_ntz"
+    ),
     "strategy_grid": (
         "grid_id bigint, strategy string, short_window int, long_window int, "
         "feature_window int, initial_cash double, active boolean"

@@ -127,7 +127,7 @@ def test_bar_jobs_write_their_tables(spark, few_bars, tmp_path):
     zero.select(*B.BAR_COLUMNS).write.mode("append").parquet(f"{few_bars}/bars.parquet")
     assert PT.run_cyclic_backtest(spark, few_bars, out).count() == 0
     rejected = spark.read.parquet(f"{out}/rejected_series").collect()
-    assert [(r.symbol, r.n_nonpositive) for r in rejected] == [("ZAVOUSDT", 1)]
+    assert [(r.symbol, r.n_bad) for r in rejected] == [("ZAVOUSDT", 1)]
 
 
 def test_daily_symbols_of_many(spark, tmp_path):

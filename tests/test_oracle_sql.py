@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from candlewick.plans import bars as PB
+from candlewick.plans import markets as PM
 from candlewick.plans import notes as PN
 from candlewick.plans import oracle_sql as Q
 from candlewick.plans import quality as PQ
@@ -16,7 +17,7 @@ from candlewick.plans import signals as PS
 from candlewick.plans import strategies as PT
 from candlewick.plans import sweeps as PW
 
-TABLES = ("bars", "markets", "candle_responses", "quote_responses", "sentiment_notes", "strategy_grid")
+TABLES = ("bars", "markets", "candle_responses", "quote_responses", "sentiment_notes", "quote_rates", "strategy_grid")
 
 CASES = [
     ("clean_bars", PB.clean_bars, Q.CLEAN_BARS),
@@ -51,6 +52,9 @@ CASES = [
     ("strategy_grid_check", PW.strategy_grid_check, Q.STRATEGY_GRID_CHECK),
     ("unmatched_symbols", PQ.unmatched_symbols, Q.UNMATCHED_SYMBOLS),
     ("strategy_turnover", PT.strategy_turnover, Q.STRATEGY_TURNOVER),
+    ("rejected_series", PT.rejected_series, Q.REJECTED_SERIES),
+    ("resample_bars", PB.resample_bars, Q.RESAMPLE_BARS),
+    ("usd_prices", PM.usd_prices, Q.USD_PRICES),
     ("label_drift", PN.label_drift, Q.LABEL_DRIFT),
 ]
 
