@@ -347,6 +347,29 @@ STRATEGY_TURNOVER = "\nUNION ALL\n".join(
     for name, target in (("cyclic", _CYCLIC_TARGET), ("crossover", _CROSS_TARGET), ("momentum", _MOMENTUM_TARGET))
 )
 
+TRADE_LOG = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS strategy, symbol, interval, open_time, CASE position WHEN 1 THEN 'BUY' ELSE 'SELL' END AS side, "
+    "close AS price, portfolio_value / close AS units, cash AS cash_after, portfolio_value AS value_after "
+    f"FROM ({backtest}) WHERE executed"
+    for name, backtest in (("cyclic", CYCLIC_BACKTEST), ("crossover", CROSSOVER_BACKTEST), ("momentum", MOMENTUM_BACKTEST))
+)
+
+STRATEGY_FINAL_VALUES = "SELECT * FROM " + " JOIN ".join(
+    f"(SELECT symbol, interval, arg_max(portfolio_value, open_time) AS {name}_value FROM ({backtest}) GROUP BY ALL)"
+    + (" USING (symbol, interval)" if name != "cyclic" else "")
+    for name, backtest in (("cyclic", CYCLIC_BACKTEST), ("crossover", CROSSOVER_BACKTEST), ("momentum", MOMENTUM_BACKTEST))
+)
+
+STRATEGY_LEADERBOARD = """
+SELECT row_number() OVER (ORDER BY final_value DESC, symbol, interval)::INTEGER AS rank, symbol, interval, final_value, accuracy
+FROM (""" + MOMENTUM_SCORES + """)
+QUALIFY rank <= 10"""
+
+VENUE_ACCURACY_ROLLUP = """
+SELECT venue, count(*) AS n_series, sum(correct)::BIGINT AS correct, sum(total)::BIGINT AS total,
+  CASE WHEN sum(total) = 0 THEN 0.0 ELSE sum(correct) / sum(total) END AS accuracy, avg(final_value) AS mean_final_value
+FROM (""" + MOMENTUM_SCORES + """) JOIN markets USING (symbol) GROUP BY venue"""
+
 LABEL_DRIFT = """
 SELECT desk, week, label,
   label IN ('Strongly Bullish', 'Slightly Bullish', 'Neutral', 'Slightly Bearish', 'Strongly Bearish') AS standard,

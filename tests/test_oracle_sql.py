@@ -52,6 +52,10 @@ CASES = [
     ("strategy_grid_check", PW.strategy_grid_check, Q.STRATEGY_GRID_CHECK),
     ("unmatched_symbols", PQ.unmatched_symbols, Q.UNMATCHED_SYMBOLS),
     ("strategy_turnover", PT.strategy_turnover, Q.STRATEGY_TURNOVER),
+    ("trade_log", PT.trade_log, Q.TRADE_LOG),
+    ("strategy_final_values", PT.strategy_final_values, Q.STRATEGY_FINAL_VALUES),
+    ("strategy_leaderboard", PT.strategy_leaderboard, Q.STRATEGY_LEADERBOARD),
+    ("venue_accuracy_rollup", PT.venue_accuracy_rollup, Q.VENUE_ACCURACY_ROLLUP),
     ("rejected_series", PT.rejected_series, Q.REJECTED_SERIES),
     ("resample_bars", PB.resample_bars, Q.RESAMPLE_BARS),
     ("usd_prices", PM.usd_prices, Q.USD_PRICES),
