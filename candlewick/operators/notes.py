@@ -10,6 +10,8 @@ from candlewick.operators import series as S
 from candlewick.session import chunk_rows
 
 HOUR_SECONDS = 3600
+#: Timelines are numbered in buckets of 4096 such steps, about an hour, so that a busy symbol's notes fill many tasks.
+BUCKET_STEP_SECONDS = 1
 BAR_KEYS = ("symbol", "interval")
 
 
@@ -63,7 +65,7 @@ def governing_notes(prepared: DataFrame, notes: DataFrame, interval: str = "1h",
         F.lit(None).cast(n.schema["_note"].dataType).alias("_note"),
     )
     tl = _timeline_index(n.unionByName(b), BAR_KEYS, ["_t", "_kind", "_tie"],
-                         S.time_bucket(F.col("_t"), HOUR_SECONDS))
+                         S.time_bucket(F.col("_t"), BUCKET_STEP_SECONDS))
     scanned = S.running(tl, BAR_KEYS, "_tidx", "_note", "_gov", how="max")
     gov = scanned.filter(F.col("_kind") == 1).select(
         *BAR_KEYS, F.col("_tie").alias("step"),
@@ -93,7 +95,7 @@ def note_moves(prepared: DataFrame, notes: DataFrame, interval: str = "1h") -> D
     tl = _timeline_index(
         n.unionByName(b), BAR_KEYS,
         [F.col("_t").desc(), F.col("_kind").asc(), F.col("_tie").desc()],
-        -S.time_bucket(F.col("_t"), HOUR_SECONDS),
+        -S.time_bucket(F.col("_t"), BUCKET_STEP_SECONDS),
     )
     tl = tl.withColumn("_bar", F.when(F.col("_kind") == 0, F.struct(F.col("_ret").alias("r"))))
     scanned = S.running(tl, BAR_KEYS, "_tidx", "_bar", "_next", how="last")
