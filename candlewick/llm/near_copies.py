@@ -3,7 +3,8 @@
 Each document gets a SetSketch: registers that hold truncated minima of hashed
 shingles on an exponential scale.  Bands of registers propose pairs, the
 registers' joint likelihood discards pairs that can't be similar enough, and the
-full shingle sets decide about the rest.
+full shingle sets decide about the rest.  Large families of similar texts are first
+linked through hubs; whatever is left apart in them is then compared set by set.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ SMALL_BUCKET = 24
 #: Pairs go when their registers are exp(18) times as likely under another similarity than at the threshold.
 MAX_LOG_ODDS = 18.0
 
+#: Documents and shingles of either side that one task compares at a time, and shingles it looks at in one step.
+CELL_DOCUMENTS, CELL_SHINGLES, CELL_COLUMNS = 512, 1 << 19, 4096
+
 #: Columns that identify a set of shingles.
 SET = ["x", "y", "n_shingles"]
 
@@ -119,17 +123,22 @@ def _buckets(members: DataFrame, width: int) -> DataFrame:
     return rows.join(sizes, "bucket")
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
+def band_buckets(sketches: DataFrame) -> DataFrame:
+    """The buckets of every single band."""
+    every = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
+    return _buckets(sketches.select("doc_id", "registers", every), 1)
+
+
+def candidate_pairs(sketches: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs a, b of documents that may be linked, in number proportional to the documents.
 
     Small buckets give all their pairs.  In a larger one each member is paired with
     the member that shares most buckets, the likely origin of its copies, and the
-    bucket is split by the next band, and so on, until its parts are small.
+    bucket is split by the next band, and so on, until its parts are small.  That
+    links most of a large bucket; `missed_links` finds the rest.
     """
-    every = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
-    members, width, pairs = sketches.select("doc_id", "registers", every), 1, None
+    width, pairs = 1, None
     while True:
-        found = stored(_buckets(members, width), "buckets")
         small, large = found.filter(F.col("size") <= SMALL_BUCKET), found.filter(F.col("size") > SMALL_BUCKET)
         a, b = (small.select("bucket", F.col("doc_id").alias(side)) for side in "ab")
         new = a.join(b, "bucket").filter("a < b").select("a", "b")
@@ -144,6 +153,7 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
             return pairs.distinct()
         members = large.select("doc_id", "band").join(sketches.select("doc_id", "registers"), "doc_id")
         width = min(2 * width, BANDS)
+        found = stored(_buckets(members, width), "buckets")
 
 
 def _both(pairs: DataFrame, values: DataFrame, *columns: str) -> DataFrame:
@@ -170,9 +180,8 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame, share: int = SHARE) -> D
     return _both(pairs, sketches, "n_shingles", "registers").mapInArrow(run, "a long, b long")
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame, share: int = SHARE) -> DataFrame:
-    """The pairs whose full shingle sets have at least `share` hundredths in common."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and shingles of the documents in `wanted`."""
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,6 +189,15 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, share: int = SHARE) -> Da
                 found = [s.tobytes() for s in _document_shingles(part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
+    # A merge join at every size: the wanted documents grow with the corpus, so no plan should count on broadcasting them.
+    texts = _texts(docs).join(wanted.hint("merge"), "doc_id", "left_semi")
+    return stored(texts.mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
+
+
+def confirmed_links(pairs: DataFrame, docs: DataFrame, share: int = SHARE) -> DataFrame:
+    """The pairs whose full shingle sets have at least `share` hundredths in common."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(batch.column("shingles_a").to_pylist(), batch.column("shingles_b").to_pylist(), strict=True)
@@ -190,10 +208,103 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, share: int = SHARE) -> Da
                 keep.append(100 * common >= share * (len(x) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    # A merge join at every size: the wanted documents grow with the corpus, so no plan should count on broadcasting them.
-    texts = _texts(docs).join(wanted.hint("merge"), "doc_id", "left_semi")
-    found = stored(texts.mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
-    return _both(pairs, found, "shingles").mapInArrow(confirm, "a long, b long")
+    return _both(pairs, shingle_sets(docs, wanted), "shingles").mapInArrow(confirm, "a long, b long")
+
+
+def families(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents of large buckets that hold several components: doc_id, n_shingles, component, family and probe.
+
+    Buckets with a component in common are one family.  All but the members of a
+    family's largest component are probes: every pair of different components has one.
+    """
+    large = buckets.filter(F.col("size") > SMALL_BUCKET).select("doc_id", "bucket")
+    rows = stored(large.join(components.select("doc_id", "n_shingles", "component"), "doc_id"), "members")
+    ends = rows.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+    rows = spread_join(rows, ends.filter("first != last").select("bucket", "first"), ["bucket"]).filter("first is not null")
+    rows = stored(rows.select("doc_id", "n_shingles", "component", "first").distinct(), "mixed")
+    found = connected_components(rows.select(F.col("component").alias("a"), F.col("first").alias("b")).distinct())
+    found = found.select(F.col("node").alias("component"), F.col("component").alias("family"))
+    sizes = rows.groupBy("component").agg(F.count_distinct("doc_id").alias("n")).join(found, "component")
+    main = sizes.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    roles = found.join(main, "family").select("component", "family", (F.col("component") != F.col("main")).alias("probe"))
+    return spread_join(rows.drop("first").distinct(), roles, ["component"])
+
+
+def cells(members: DataFrame, share: int = SHARE) -> DataFrame:
+    """Deal the comparisons of each family out: cell, doc_id, component and probe.
+
+    Every probe shares a cell with every member whose set is not too large or too
+    small for a link.  For that, sizes are put into classes so wide that only
+    neighbouring ones can be linked, and each class is cut into blocks.
+    """
+    width = -1.001 * math.log(share / 100)
+    members = stored(members.withColumn("class", F.floor(F.log("n_shingles") / width)), "families")
+    room = F.least(F.lit(CELL_DOCUMENTS), F.greatest(F.lit(1), F.floor(CELL_SHINGLES / F.max("n_shingles"))))
+    blocks = members.groupBy("family", "class").agg(
+        F.ceil(F.count_if("probe") / room).alias("probes"), F.ceil(F.count("*") / room).alias("all")
+    )
+    near = blocks.select(
+        "family", F.explode(F.array(*(F.col("class") + i for i in (-1, 0, 1)))).alias("class"), F.struct("class", "probes", "all").alias("other")
+    )
+    near = near.groupBy("family", "class").agg(F.collect_list("other").alias("others"))
+    rows = spread_join(members, blocks.join(near, ["family", "class"]), ["family", "class"])
+    rows = rows.withColumn("other", F.explode("others")).withColumn("hash", F.xxhash64("doc_id"))
+
+    def dealt(rows: DataFrame, probe: bool) -> DataFrame:
+        own, others = ("probes", "other.all") if probe else ("all", "other.probes")
+        rows = rows.filter(F.col(others) > 0).withColumn("there", F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1)))
+        here = [F.col("class"), F.pmod("hash", own)]
+        there = [F.col("other.class"), F.col("there")]
+        cell = F.xxhash64("family", *(here + there if probe else there + here))
+        return rows.select(cell.alias("cell"), "doc_id", "component", F.lit(probe).alias("probe"))
+
+    return dealt(rows.filter("probe"), True).union(dealt(rows, False))
+
+
+def common_shingles(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of `a` shares with each set of `b`."""
+    found = np.zeros((len(a), len(b)), np.int64)
+    shared = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    sides = []
+    for sets in (a, b):
+        values, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        known = np.isin(values, shared)
+        at, row = np.searchsorted(shared, values[known]), row[known]
+        order = np.argsort(at)
+        sides.append((at[order], row[order], len(sets)))
+    for start in range(0, len(shared), CELL_COLUMNS):
+        tables = []
+        for at, row, n in sides:
+            own = slice(*np.searchsorted(at, [start, start + CELL_COLUMNS]))
+            table = np.zeros((n, min(CELL_COLUMNS, len(shared) - start)), np.float32)
+            table[row[own], at[own] - start] = 1
+            tables.append(table)
+        found += (tables[0] @ tables[1].T).astype(np.int64)
+    return found
+
+
+def missed_links(buckets: DataFrame, components: DataFrame, docs: DataFrame, share: int = SHARE) -> DataFrame:
+    """Components a, b that a link joins between members of one large bucket.
+
+    Every pair of a large bucket is covered: those within a component need no
+    link, and the full sets of all others are compared.
+    """
+
+    def compare(cell: pa.Table) -> pa.Table:
+        sides = [cell.filter(pa.array(cell.column("probe").to_numpy() == probe)) for probe in (True, False)]
+        edges = np.empty((0, 2), np.int64)
+        if all(side.num_rows for side in sides):
+            a, b = ([np.frombuffer(s, np.uint64) for s in side.column("shingles").to_pylist()] for side in sides)
+            own, other = (side.column("component").to_numpy() for side in sides)
+            common = common_shingles(a, b)
+            every = np.array([len(s) for s in a])[:, None] + np.array([len(s) for s in b])[None, :] - common
+            i, k = np.nonzero((100 * common >= share * every) & (own[:, None] != other[None, :]))
+            edges = np.unique(np.stack([own[i], other[k]], axis=1), axis=0)
+        return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
+
+    dealt = stored(cells(families(buckets, components), share), "cells")
+    sets = shingle_sets(docs, dealt.select("doc_id").distinct())
+    return dealt.join(sets, "doc_id").groupBy("cell").applyInArrow(compare, "a long, b long")
 
 
 def group(docs: DataFrame, share: int = SHARE) -> DataFrame:
@@ -209,12 +320,15 @@ def group(docs: DataFrame, share: int = SHARE) -> DataFrame:
     sketches = stored(sketch(docs), "sketches")
     same = sketches.filter("doc_id is not null and n_shingles > 0").groupBy(*SET)
     classes = stored(same.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("members"), F.first("registers").alias("registers")), "sets")
-    pairs = stored(likely_pairs(candidate_pairs(classes), classes, share), "pairs")
+    buckets = stored(band_buckets(classes), "buckets")
+    pairs = stored(likely_pairs(candidate_pairs(classes, buckets), classes, share), "pairs")
     links = stored(confirmed_links(pairs, docs, share).union(_repeated_ids(sketches, classes)), "links")
     found = classes.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labels = found.filter("members > 1 or component is not null").select(
-        *SET, F.coalesce("component", "doc_id").alias("component")
-    )
+    found = stored(found.select("doc_id", *SET, "members", F.coalesce("component", "doc_id").alias("component")), "components")
+    missed = stored(missed_links(buckets, found, docs, share), "missed")
+    merged = connected_components(missed).select(F.col("node").alias("component"), F.col("component").alias("lowest"))
+    found = spread_join(found, merged, ["component"]).withColumn("component", F.coalesce("lowest", "component"))
+    labels = found.filter("members > 1 or component != doc_id").select(*SET, "component")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return spread_join(sketches.select("doc_id", *SET), labels, SET).select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")

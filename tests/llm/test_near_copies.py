@@ -76,6 +76,32 @@ def test_groups_equal_brute_force(spark, tables):
     assert sorted((r.doc_id or -1, r.n_shingles) for r in found) == sizes
 
 
+def test_single_links_in_a_large_family_are_found(spark, tables):
+    """400 pages of one template share 84 % with each other; 60 hidden pairs share a little over 85 %."""
+    rng = random.Random(7)
+
+    def words(n):
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    template = words(904)
+    rows = [(i, " ".join(template + words(87))) for i in range(280)]
+    for i in range(280, 400, 2):
+        own = words(9)
+        rows += [(i + k, " ".join(template + own + words(78))) for k in (0, 1)]
+    sets = [shingles(t) for _, t in rows]
+    near = {(i, k) for k, b in enumerate(sets) for i, a in enumerate(sets[:k]) if 100 * len(a & b) >= 85 * len(a | b)}
+    assert near == {(i, i + 1) for i in range(280, 400, 2)}
+    found = {r.doc_id: r.component_id for r in near_copies.document_groups(spark, tables(rows)).collect()}
+    assert found == smallest_reachable(range(400), near)
+
+
+def test_common_shingles_equal_set_intersections(monkeypatch):
+    monkeypatch.setattr(near_copies, "CELL_COLUMNS", 7)
+    rng = np.random.default_rng(5)
+    a, b = ([np.unique(rng.integers(0, 60, n).astype(np.uint64)) for n in sizes] for sizes in ([1, 20, 50], [30, 2, 9, 40]))
+    assert near_copies.common_shingles(a, b).tolist() == [[len(np.intersect1d(x, y)) for y in b] for x in a]
+
+
 def test_likelihood_keeps_pairs_at_the_threshold_and_drops_distant_ones():
     rng = np.random.default_rng(2)
     kept = {0.3: 0, 0.85: 0}
