@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,8 @@ from candlewick.llm.words import mix, read_words, run_hashes, text_slices
 SHINGLE_WORDS = 5
 #: Shingles in common, in hundredths of all shingles of two documents, from which they are linked.
 SHARE = 85
-#: Two documents at the threshold agree in no band with a probability of 1e-6.
-BANDS, BAND_REGISTERS = 24, 5
-REGISTERS = BANDS * BAND_REGISTERS
+#: Registers that must agree in a band, and how likely two documents at the threshold may agree in none.
+BAND_REGISTERS, MISS_RATE = 5, 1e-6
 #: Ratio between neighbouring register values, so fine that equal registers nearly always mean equal minima.
 BASE = 1.001
 #: Buckets up to this size have all their pairs compared.
@@ -40,10 +40,19 @@ CELL_DOCUMENTS, CELL_SHINGLES, CELL_COLUMNS = 512, 1 << 19, 4096
 #: Columns that identify a set of shingles.
 SET = ["x", "y", "n_shingles"]
 
-_FACTORS = (mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _BLOCK = 2048
 
 
+def band_count(share: int) -> int:
+    """Bands needed so that pairs at the threshold are missed no more often than MISS_RATE."""
+    return math.ceil(math.log(MISS_RATE) / math.log1p(-min(share / 100, 0.99) ** BAND_REGISTERS))
+
+
+@lru_cache
+def _factors(count: int) -> np.ndarray:
+    return (mix(np.arange(1, count + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+
 def shingles(hashes: np.ndarray) -> np.ndarray:
     """Sorted distinct shingles of a document's word hashes; fewer words than a shingle count as one."""
     if not len(hashes):
@@ -52,12 +61,13 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
     return found[np.insert(found[1:] != found[:-1], 0, True)]
 
 
-def registers(found: np.ndarray) -> np.ndarray:
+def registers(found: np.ndarray, share: int = SHARE) -> np.ndarray:
     """SetSketch registers of a set; the registers of a union are the larger of either."""
-    low = np.full(REGISTERS, 0xFFFFFFFF, np.uint32)
+    factors = _factors(band_count(share) * BAND_REGISTERS)
+    low = np.full(len(factors), 0xFFFFFFFF, np.uint32)
     short = (found >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(short), _BLOCK):
-        np.minimum(low, (_FACTORS[:, None] * short[None, i : i + _BLOCK]).min(axis=1), out=low)
+        np.minimum(low, (factors[:, None] * short[None, i : i + _BLOCK]).min(axis=1), out=low)
     exponential = -np.log1p(-(low + 0.5) / 2**32)
     return np.clip(np.floor(1 - np.log(exponential) / math.log(BASE)) + 4096, 0, 65535).astype(np.uint16)
 
@@ -80,7 +90,7 @@ def could_be_linked(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarr
         return np.maximum(-np.log1p(-x * (BASE - 1) / BASE) / math.log(BASE), 1e-4)
 
     p, q = chance(u - (1 - u) * tried), chance((1 - u) - u * tried)
-    odds = more * np.log(p) + less * np.log(q) + (REGISTERS - more - less) * np.log(np.maximum(1 - p - q, 1e-4))
+    odds = more * np.log(p) + less * np.log(q) + (a.shape[1] - more - less) * np.log(np.maximum(1 - p - q, 1e-4))
     best = np.argmax(odds, axis=1)
     similar = np.take_along_axis(tried, best[:, None], 1)[:, 0] >= at
     return (top[:, 0] >= at - 1e-9) & (similar | (odds.max(axis=1) - odds[:, 0] <= MAX_LOG_ODDS))
@@ -96,7 +106,7 @@ def _document_shingles(column: pa.Array) -> Iterator[np.ndarray]:
         yield shingles(words.hashes[a:b])
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, share: int = SHARE) -> DataFrame:
     """doc_id, n_shingles, a 128-bit identity of the shingle set in x and y, and its registers."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +116,7 @@ def sketch(docs: DataFrame) -> DataFrame:
                 x = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
                 y = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
                 columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(x), pa.array(y)]
-                columns.append(pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary()))
+                columns.append(pa.array([registers(s, share).tobytes() if len(s) else None for s in sets], pa.binary()))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *columns], ["doc_id", "n_shingles", "x", "y", "registers"]
                 )
@@ -123,13 +133,13 @@ def _buckets(members: DataFrame, width: int) -> DataFrame:
     return rows.join(sizes, "bucket")
 
 
-def band_buckets(sketches: DataFrame) -> DataFrame:
+def band_buckets(sketches: DataFrame, share: int = SHARE) -> DataFrame:
     """The buckets of every single band."""
-    every = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
+    every = F.explode(F.sequence(F.lit(0), F.lit(band_count(share) - 1))).alias("band")
     return _buckets(sketches.select("doc_id", "registers", every), 1)
 
 
-def candidate_pairs(sketches: DataFrame, found: DataFrame) -> DataFrame:
+def candidate_pairs(sketches: DataFrame, found: DataFrame, share: int = SHARE) -> DataFrame:
     """Pairs a, b of documents that may be linked, in number proportional to the documents.
 
     Small buckets give all their pairs.  In a larger one each member is paired with
@@ -137,7 +147,7 @@ def candidate_pairs(sketches: DataFrame, found: DataFrame) -> DataFrame:
     bucket is split by the next band, and so on, until its parts are small.  That
     links most of a large bucket; `missed_links` finds the rest.
     """
-    width, pairs = 1, None
+    bands, width, pairs = band_count(share), 1, None
     while True:
         small, large = found.filter(F.col("size") <= SMALL_BUCKET), found.filter(F.col("size") > SMALL_BUCKET)
         a, b = (small.select("bucket", F.col("doc_id").alias(side)) for side in "ab")
@@ -149,10 +159,10 @@ def candidate_pairs(sketches: DataFrame, found: DataFrame) -> DataFrame:
         hubs = large.join(shared, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("shared", "doc_id")).alias("hub"))
         starred = spread_join(large, hubs, ["bucket"])
         pairs = pairs.union(starred.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).filter("a < b"))
-        if width == BANDS:
+        if width == bands:
             return pairs.distinct()
         members = large.select("doc_id", "band").join(sketches.select("doc_id", "registers"), "doc_id")
-        width = min(2 * width, BANDS)
+        width = min(2 * width, bands)
         found = stored(_buckets(members, width), "buckets")
 
 
@@ -171,7 +181,7 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame, share: int = SHARE) -> D
         for batch in batches:
             if batch.num_rows:
                 a, b = (
-                    np.frombuffer(b"".join(batch.column(f"registers_{s}").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+                    np.frombuffer(b"".join(batch.column(f"registers_{s}").to_pylist()), np.uint16).reshape(batch.num_rows, -1)
                     for s in "ab"
                 )
                 n_a, n_b = (batch.column(f"n_shingles_{s}").to_numpy() for s in "ab")
@@ -317,11 +327,11 @@ def group(docs: DataFrame, share: int = SHARE) -> DataFrame:
     without a doc_id are linked with nothing and kept.  Rows that repeat a doc_id
     are one node of the graph, so the links of each hold for all.
     """
-    sketches = stored(sketch(docs), "sketches")
+    sketches = stored(sketch(docs, share), "sketches")
     same = sketches.filter("doc_id is not null and n_shingles > 0").groupBy(*SET)
     classes = stored(same.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("members"), F.first("registers").alias("registers")), "sets")
-    buckets = stored(band_buckets(classes), "buckets")
-    pairs = stored(likely_pairs(candidate_pairs(classes, buckets), classes, share), "pairs")
+    buckets = stored(band_buckets(classes, share), "buckets")
+    pairs = stored(likely_pairs(candidate_pairs(classes, buckets, share), classes, share), "pairs")
     links = stored(confirmed_links(pairs, docs, share).union(_repeated_ids(sketches, classes)), "links")
     found = classes.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
     found = stored(found.select("doc_id", *SET, "members", F.coalesce("component", "doc_id").alias("component")), "components")

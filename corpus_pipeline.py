@@ -12,6 +12,9 @@ from candlewick.llm import exact_copies, host_quality, near_copies, packing, rep
 from candlewick.llm.stored import stored
 from candlewick.llm.word_encoder import tokenizer_file
 
+#: Shingles in common, in hundredths of all shingles of two documents, from which training keeps only one of them.
+SIMILAR_SHARE = 80
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that fail the quality rules or come from a failing host."""
@@ -25,7 +28,7 @@ def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, tables: str) -
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of each group of near duplicates, keep the smallest doc_id."""
-    return near_copies.drop_near_copies(docs)
+    return near_copies.drop_near_copies(docs, SIMILAR_SHARE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

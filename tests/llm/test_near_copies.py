@@ -115,6 +115,12 @@ def test_likelihood_keeps_pairs_at_the_threshold_and_drops_distant_ones():
     assert kept == {0.3: 0, 0.85: 100}
 
 
+@pytest.mark.parametrize("share", [50, 80, 85, 100])
+def test_bands_rarely_miss_pairs_at_the_threshold(share):
+    missed = (1 - (share / 100) ** near_copies.BAND_REGISTERS) ** near_copies.band_count(share)
+    assert missed <= 1e-6
+
+
 def test_registers_of_a_union_are_the_larger_ones():
     a, b = np.random.default_rng(3).integers(0, 2**64, (2, 500), dtype=np.uint64)
     both = near_copies.registers(np.concatenate([a, b]))

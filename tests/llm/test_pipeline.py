@@ -33,5 +33,11 @@ def test_stages(spark, tables):
         assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, END_ID]
 
 
+def test_texts_with_four_fifths_in_common_are_similar(spark, documents):
+    docs = documents([(1, words("a", 200)), (2, f"{words('a', 184)} {words('b', 20)}"), (3, f"{words('a', 170)} {words('c', 30)}")])
+    left = corpus_pipeline.keep_one_of_similar_texts(spark, docs, "").collect()
+    assert sorted(d.doc_id for d in left) == [1, 3]
+
+
 def test_no_documents(spark, tables):
     assert corpus_pipeline.run(spark, tables([])).count() == 0
