@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.operators import rates as R
 from candlewick.sources import candles, quotes
 from candlewick.sources.tables import read_table
 
@@ -37,7 +38,7 @@ def unmatched_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quote_candle_gaps(
-    quote_table: DataFrame, candle_table: DataFrame, markets: DataFrame, quote_assets: tuple[str, ...] = ("USD",)
+    quote_table: DataFrame, candle_table: DataFrame, markets: DataFrame, quote_assets: tuple[str, ...] | None = ("USD",)
 ) -> DataFrame:
     """Quote price against candle close per market and hour.
 
@@ -45,11 +46,12 @@ def quote_candle_gaps(
     asset, ``date``, ``close``), ``candle_table`` the current candle table.
     A quote stamped at hour H is compared with the hourly candle that closes
     at H (opened at H - 1h).  An asset is matched to every listed market whose
-    base asset it is and whose quote asset is in ``quote_assets``.  Hours that
+    base asset it is and whose quote asset is in ``quote_assets`` (None: any).  Hours that
     only one service covers are left out.  Both large inputs meet in one
     equi-join on (market, hour); the market list is joined to the quotes.
     """
-    m = markets.filter(F.col("quote_asset").isin(*quote_assets)).select("symbol", "base_asset")
+    listed = markets if quote_assets is None else markets.filter(F.col("quote_asset").isin(*quote_assets))
+    m = listed.select("symbol", "base_asset")
     q = quote_table.select(
         F.col("symbol").alias("base_asset"), F.col("date").alias("hour"), F.col("close").alias("quote_price")
     )
@@ -67,16 +69,29 @@ def quote_candle_gaps(
     )
 
 
-def quote_vs_candle_spread(spark: SparkSession, tables_dir: str, quote_assets: tuple[str, ...] = ("USD",)) -> DataFrame:
-    """Per market and hour, the quote service's USD price against the candle close.
+def closes_in_usd(candle_table: DataFrame, markets: DataFrame, rates: DataFrame) -> DataFrame:
+    """Hourly candles with their close in US dollars, at the rate that held when they closed.
+
+    Candles of unlisted symbols, and those that closed before their currency's first rate, are left out.
+    """
+    hourly = candle_table.filter(F.col("interval") == "1h").join(R.quote_assets(markets), "symbol")
+    closed = hourly.withColumn("closed_at", F.timestamp_add("HOUR", F.lit(1), F.col("open_time")))
+    rated = R.with_usd_rate(closed, "closed_at", rates).filter("usd_rate is not null")
+    return rated.withColumn("close", F.col("close") * F.col("usd_rate")).select(*candle_table.columns)
+
+
+def quote_vs_candle_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market and hour, the quote service's USD price against the candle close in USD.
 
     Both services price the same asset; a large or persistent gap points to a
-    stale poll, a wrong market mapping or a bad delivery.  The quote prices
-    are in USD, so by default only USD-quoted markets are compared.
+    stale poll, a wrong market mapping or a bad delivery.  Closes in other
+    currencies are converted, so every market with a known rate is compared.
     """
+    markets = read_table(spark, tables_dir, "markets")
+    candle_table = candles.ingest_candles(read_table(spark, tables_dir, "candle_responses"))
     return quote_candle_gaps(
         quotes.ingest_quotes(read_table(spark, tables_dir, "quote_responses")),
-        candles.ingest_candles(read_table(spark, tables_dir, "candle_responses")),
-        read_table(spark, tables_dir, "markets"),
-        quote_assets,
+        closes_in_usd(candle_table, markets, read_table(spark, tables_dir, "quote_rates")),
+        markets,
+        None,
     )

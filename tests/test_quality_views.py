@@ -44,6 +44,25 @@ def test_quote_candle_gaps_pairs_quote_with_candle_closing_at_its_hour(spark):
     assert {r.symbol for r in wider.collect()} == {"ABCUSD", "ABCUSD2", "ABCUSDT", "XYZUSD"}
 
 
+def test_spread_covers_markets_in_every_currency_with_a_rate(spark, tmp_path, monkeypatch):
+    markets = [(1, "ABCUSD", "ABC", "USD"), (2, "ABCEUR", "ABC", "EUR"), (3, "ABCUSDT", "ABC", "USDT"), (4, "ABCGBP", "ABC", "GBP")]
+    rates = [(1, "EUR", T - H, 1.25, T), (2, "EUR", T + H, 9.0, T), (3, "USDT", T, 0.5, T), (4, "GBP", T + H, 2.0, T)]
+    candles = [(m[1], "1h", T - H, 80.0) for m in markets]
+    tables = {
+        "markets": spark.createDataFrame(markets, "market_id long, symbol string, base_asset string, quote_asset string"),
+        "quote_rates": spark.createDataFrame(
+            rates, "rate_id long, currency string, rate_time timestamp_ntz, usd_per_unit double, published_at timestamp_ntz"
+        ),
+        "candle_responses": spark.createDataFrame(candles, "symbol string, interval string, open_time timestamp_ntz, close double"),
+        "quote_responses": spark.createDataFrame([("ABC", T, 100.0)], "symbol string, date timestamp_ntz, close double"),
+    }
+    monkeypatch.setattr(PQ, "read_table", lambda spark, folder, name: tables[name])
+    monkeypatch.setattr(PQ.candles, "ingest_candles", lambda rows: rows)
+    monkeypatch.setattr(PQ.quotes, "ingest_quotes", lambda rows: rows)
+    got = {r.symbol: (r.candle_close, r.gap) for r in PQ.quote_vs_candle_spread(spark, str(tmp_path)).collect()}
+    assert got == {"ABCUSD": (80.0, 20.0), "ABCEUR": (100.0, 0.0), "ABCUSDT": (40.0, 60.0)}
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_label_drift_matches_pandas(spark, data_root, name):
     d = os.path.join(data_root, name)
