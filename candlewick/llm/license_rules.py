@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Sentences of public licence texts and notices, by identifier.
+#: Sentences of public licence texts and notices, by identifier; {name} stands for up to SLOT_WORDS words.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     "associated documentation files (the Software), to deal in the Software without restriction, including without "
@@ -27,8 +27,12 @@ SENTENCES = {
     "the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
     "and the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "bsd-names": "Neither the name of {name} nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission",
+    "bsd-other-names": "Neither the name of {name} nor the names of other contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission",
+    "bsd-author": "The name of {name} may not be used to endorse or promote products derived from this software "
+    "without specific prior written permission",
     "apache-2": "Licensed under the Apache License, Version 2.0",
     "apache-2-notice": "Licensed under the Apache License, Version 2.0 (the License)",
     "apache-comply": "you may not use this file except in compliance with the License",
@@ -39,6 +43,12 @@ SENTENCES = {
     "gpl-3-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
     "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
     "option) any later version",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "cc0-waiver": "To the extent possible under law, {name} has waived all copyright and related or neighboring rights "
+    "to {name}",
+    "cc0-deed": "The person who associated a work with this deed has dedicated the work to the public domain by waiving "
+    "all of his or her rights to the work worldwide under copyright law, including all related and neighboring rights, "
+    "to the extent allowed by law",
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 #: Licences as sequences of sentences; where several fit, the first one counts.
@@ -48,6 +58,8 @@ RULES = [
     ("MIT", ("mit-licensed",)),
     ("ISC", ("isc-grant",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-other-names")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-author")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-2-notice", "apache-comply")),
     ("Apache-2.0", ("apache-2-notice",)),
@@ -55,8 +67,28 @@ RULES = [
     ("GPL-3.0-only", ("gpl-3-name",)),
     ("GPL-2.0-or-later", ("gpl-2-notice",)),
     ("GPL-3.0-or-later", ("gpl-3-notice",)),
+    ("Unlicense", ("unlicense",)),
+    ("CC0-1.0", ("cc0-waiver",)),
+    ("CC0-1.0", ("cc0-deed",)),
     ("MPL-2.0", ("mpl-2",)),
 ]
+
+
+def normalised(sentence: str) -> str:
+    """Lower-case letters and digits, with one space between words."""
+    return " ".join(re.findall(r"[^\W_]+", sentence.lower())).replace("licence", "license")
+
+
+def _add(name: str, texts: list[str]) -> None:
+    """Sentences that each name a licence by themselves; known ones keep their identifier."""
+    known = set(map(normalised, SENTENCES.values()))
+    for text in texts:
+        if normalised(text) not in known:
+            known.add(normalised(text))
+            SENTENCES[text] = text
+            RULES.append((name, (text,)))
+
+
 # Creative Commons notices follow one pattern.
 for _terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
     for _version in ("3.0", "4.0"):
@@ -64,20 +96,56 @@ for _terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
         SENTENCES[_name] = f"Licensed under {_name}"
         SENTENCES[f"{_name} work"] = f"This work is licensed under {_name}"
         RULES += [(f"CC-{_terms}-{_version}", (key,)) for key in (_name, f"{_name} work")]
+_SUBJECTS = ["Licensed", *(f"This {_w} is licensed" for _w in ("work", "article", "book", "content", "document", "dataset"))]
+_WORDS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial"}
+_PLACES = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+for _terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    for _version, _place in _PLACES.items():
+        _words = _WORDS | {"ND": "NoDerivatives" if _version == "4.0" else "NoDerivs"}
+        _long = "Creative Commons " + "-".join(_words[_t] for _t in _terms.split("-"))
+        _short = f"CC {_terms} {_version}"
+        _names = [f"{_a} {_long} {_version}{_p} License" for _a in ("a", "the") for _p in ("", f" {_place}")]
+        _names += [f"{_n} ({_short})" for _n in _names] + [_short, f"{_long} {_version} {_place}"]
+        _add(f"CC-{_terms}-{_version}", [f"{_s} under {_n}" for _s in _SUBJECTS for _n in _names])
+_add("CC0-1.0", [f"{_s} under {_n}" for _s in _SUBJECTS for _n in ("CC0 1.0", "CC0 1.0 Universal", "a CC0 1.0 Universal License")])
+# The notices of the GNU licences differ in the subject, the name and the version.
+for _id, _gnu, _versions in (("GPL", "", "23"), ("LGPL", "Lesser ", ("2.1", "3")), ("LGPL", "Library ", "2"), ("AGPL", "Affero ", "3")):
+    for _version in _versions:
+        _spdx = f"{_id}-{_version if '.' in _version else _version + '.0'}"
+        _notices = [
+            f"This {_w} is free software; you can redistribute it and/or modify it under the terms of the GNU {_gnu}General "
+            "Public License as published by the Free Software Foundation"
+            for _w in ("program", "library", "software", "file")
+        ]
+        _later = f"version {_version} of the License, or (at your option) any later version"
+        _add(f"{_spdx}-or-later", [f"{_n}; {_e}{_later}" for _n in _notices for _e in ("", "either ")])
+        _only = [f"{_n}; version {_version} of the License" for _n in _notices]
+        _only += [_n.replace("License as", f"License version {_version} as") for _n in _notices]
+        _only += [f"{_s} under the GNU {_gnu}General Public License, version {_version}" for _s in _SUBJECTS]
+        _add(f"{_spdx}-only", _only)
 
 #: One of these stands in every known sentence; texts without them need no closer look.
-CUE = re.compile("licen[sc]e|permi(?:ssion|tted)|redistribut|contributors|copyright", re.IGNORECASE)
+CUE = re.compile("licen[sc]e|permi(?:ssion|tted)|redistribut|contributors|copyright|public domain", re.IGNORECASE)
 _END = re.compile(r"[.;:!?]+(?=\s|$)|\n")
+_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?\)*"
+#: The machine-readable line of source files, with its licence expression.
+SPDX_LINE = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)")
+SPDX = "spdx:"
+SLOT_WORDS = 15
 
-
-def normalised(sentence: str) -> str:
-    """Lower-case letters and digits, with one space between words."""
-    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
-
-
-KNOWN = {normalised(text): key for key, text in SENTENCES.items()}
+KNOWN = {normalised(text): key for key, text in SENTENCES.items() if "{name}" not in text}
 #: Every way in which a known sentence can begin, to tell when a longer stretch may still become one.
 BEGINNINGS = {" ".join(words[:n]) for words in map(str.split, KNOWN) for n in range(1, len(words))}
+#: Sentences with names in them, as patterns; their first words; and the most words that one can have.
+OPEN = {key: [normalised(part) for part in text.split("{name}")] for key, text in SENTENCES.items() if "{name}" in text}
+HEADS = tuple(parts[0] for parts in OPEN.values())
+BEGINNINGS |= {" ".join(head.split()[:n]) for head in HEADS for n in range(1, len(head.split()) + 1)}
+MOST_WORDS = max(len(" ".join(parts).split()) + SLOT_WORDS * (len(parts) - 1) for parts in OPEN.values())
+_SLOT = rf" \w+(?: \w+){{0,{SLOT_WORDS - 1}}} "
+PATTERNS = {key: re.compile(_SLOT.join(parts).strip()) for key, parts in OPEN.items()}
+BY_FIRST = {}
+for _rule in RULES:
+    BY_FIRST.setdefault(_rule[1][0], []).append(_rule)
 
 
 def known_sentences(text: str) -> list[str]:
@@ -89,6 +157,20 @@ def known_sentences(text: str) -> list[str]:
     """
     if not CUE.search(text):
         return []
+    found = []
+    for n, part in enumerate(SPDX_LINE.split(text)):
+        found += _spdx_names(part) if n % 2 else _sentences(part)
+    return found
+
+
+def _spdx_names(expression: str) -> list[str]:
+    """The licences of an expression, without exceptions to them."""
+    names = re.split(r"[ \t]+(?:AND|OR)[ \t]+", expression)
+    names = [name.split()[0].strip("()") for name in names]
+    return [SPDX + name for name in names if name not in ("NONE", "NOASSERTION")]
+
+
+def _sentences(text: str) -> list[str]:
     pieces = [p for p in map(normalised, _END.split(text)) if p]
     found, i = [], 0
     while i < len(pieces):
@@ -97,7 +179,11 @@ def known_sentences(text: str) -> list[str]:
             joined = f"{joined} {pieces[k]}".strip()
             if joined in KNOWN:
                 key, after = KNOWN[joined], k + 1
-            if joined not in BEGINNINGS:
+            named = joined.startswith(HEADS) and joined.count(" ") < MOST_WORDS
+            if named and (open_key := next((o for o, p in PATTERNS.items() if p.fullmatch(joined)), None)):
+                key, after = open_key, k + 1
+                break
+            if not named and joined not in BEGINNINGS:
                 break
         if key:
             found.append(key)
@@ -109,7 +195,10 @@ def match_rules(sentences: list[str]) -> list[str]:
     """The licences whose rules fit the sequence of identifiers, from left to right."""
     found, i = [], 0
     while i < len(sentences):
-        name, rule = next((r for r in RULES if tuple(sentences[i : i + len(r[1])]) == r[1]), (None, (None,)))
+        rules = BY_FIRST.get(sentences[i], [])
+        name, rule = next((r for r in rules if tuple(sentences[i : i + len(r[1])]) == r[1]), (None, (None,)))
+        if sentences[i].startswith(SPDX):
+            name = sentences[i].removeprefix(SPDX)
         if name and name not in found:
             found.append(name)
         i += len(rule)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import textwrap
 
+import pytest
+
 from candlewick.llm import license_rules
 from candlewick.llm.license_rules import RULES, SENTENCES
 
@@ -22,6 +24,44 @@ def test_every_rule_gives_its_licence():
     assert license_rules.match_rules(["bsd-grant", "bsd-source", "mit-name", "mit-name", "mpl-2"]) == ["MIT", "MPL-2.0"]
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+GNU = """This %s is free software; you can redistribute it and/or
+modify it under the terms of the GNU %s General Public
+License as published by the Free Software Foundation; either
+version %s of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("This work is licensed under the Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License. "
+         "To view a copy of this license, visit the site.", ["CC-BY-NC-ND-3.0"]),
+        (GNU % ("library", "Lesser", "2.1"), ["LGPL-2.1-or-later"]),
+        (GNU % ("program", "Affero", "3"), ["AGPL-3.0-or-later"]),
+        ("To the extent possible under law, Example Labs, Inc. has waived all copyright and related or\n"
+         "neighboring rights to this work. Released under the MIT License.", ["CC0-1.0", "MIT"]),
+        ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy.", ["Unlicense"]),
+        ("# SPDX-License-Identifier: Apache-2.0\nimport os", ["Apache-2.0"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */", ["GPL-2.0-only", "MIT"]),
+        (BSD + "3. Neither the name of Example Inc. nor the names of its\n   contributors may be used to endorse or promote "
+         "products derived from\n   this software without specific prior written permission.", ["BSD-3-Clause"]),
+        (BSD, ["BSD-2-Clause"]),
+        ("The name of the game is patience. It has no license.", []),
+    ],
+)
+def test_notices_as_they_stand_in_documents(text, licenses):
+    assert license_rules.match_rules(license_rules.known_sentences(text)) == licenses
+
+
 def test_documents(spark, tables):
     rows = [
         (1, "Text.\nReleased under the MIT License.\nThis is licensed to nobody."),
