@@ -28,20 +28,26 @@ def epoch_millis_to_ntz(ms: Column) -> Column:
     return F.when(ms.between(_MIN_MS, _MAX_MS), F.timestamp_add("MILLISECOND", ms, epoch_ntz()))
 
 
+# Offset at the end of a time: Z, or a sign and hours, with or without minutes.
+_OFFSET = r"(?:[Zz]|(?<=:[0-9. ]{2,13})[+-]\d{2}(?::?\d{2})?)$"
+_LOCAL_TIME = r"^\d{4}-\d{1,2}-\d{1,2}([Tt ][0-9:.]*)?$"
+
+
 def iso_text_to_utc_ntz(text: Column) -> Column:
     """ISO-8601 text to UTC wall-clock time.
 
-    ``Z`` means UTC, an ``+hh:mm`` / ``-hh:mm`` offset is applied, and text
-    without any offset is taken as UTC.  Unreadable text gives NULL.
+    ``Z`` means UTC, an ``+hh:mm`` / ``+hhmm`` / ``+hh`` offset is applied, and text
+    without any offset is taken as UTC.  Seconds, minutes and the whole time of day may
+    be missing.  Unreadable text gives NULL.
     """
     t = F.trim(text)
-    has_zone = t.rlike(r"(Z|z|[+-]\d{2}:?\d{2})$")
-    with_zone = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
-    instant = F.try_to_timestamp(with_zone)
-    return F.when(
-        instant.isNotNull(),
-        F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch_ntz()),
-    )
+    offset = F.regexp_extract(t, _OFFSET, 0)
+    local = F.rtrim(F.substring(t, F.lit(1), F.length(t) - F.length(offset)))
+    digits = F.rpad(F.regexp_replace(offset, "[^0-9]", ""), 4, "0").cast("int")
+    minutes = F.floor(digits / 100) * 60 + digits % 100
+    east = F.when(offset.startswith("-"), -minutes).otherwise(minutes)
+    time = F.when(local.rlike(_LOCAL_TIME), local).try_cast("timestamp_ntz")
+    return F.when(F.abs(east) <= 18 * 60, F.timestamp_add("MINUTE", -east, time))
 
 
 def ntz_micros(ts: Column) -> Column:

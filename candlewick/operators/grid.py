@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.text import action_target
@@ -18,6 +18,9 @@ from candlewick.session import chunk_rows
 
 STRATEGIES = ("crossover", "momentum", "cyclic")
 
+# Scores closer together than this, relatively, count as equal.
+EQUAL_SCORES = 1e-9
+
 
 def check_grid(grid: DataFrame) -> DataFrame:
     """Give every grid row a verdict: the first failing check, else 'ok'.
@@ -70,13 +73,15 @@ def _pick(size: Column, sizes: Sequence[int], prefix: str) -> Column:
     return out
 
 
-def crossover_sweep(series: DataFrame, rows: Sequence[dict], keys: Sequence[str] = BAR_KEYS) -> DataFrame:
-    """Final value and executed-trade count of the crossover strategy per (grid row, series).
+def crossover_accounts(
+    series: DataFrame, rows: Sequence[dict], keys: Sequence[str] = BAR_KEYS, shown: Sequence[str] = ()
+) -> list[DataFrame]:
+    """Account rows of the crossover strategy per (grid row, series), one table per feature window.
 
     Rows sharing a feature window share one prepared table.  Moving averages
     of every window size in the list are computed in one window pass; each
     row is then copied once per parameter set, so all sets are traded in one
-    job keyed by ``grid_id``.
+    job keyed by ``grid_id``.  Of the series' other columns only ``shown`` stay.
     """
     keys = list(keys)
     gkeys = ["grid_id", *keys]
@@ -91,7 +96,7 @@ def crossover_sweep(series: DataFrame, rows: Sequence[dict], keys: Sequence[str]
         for n in sizes:
             df = df.withColumn(f"_ma{n}", S.full_frame(F.avg, F.col("close"), w, n))
         df = df.withColumn("prev_close", F.lag("close").over(w))
-        df = df.drop("open_time", "returns", "rolling_mean", "rolling_std")
+        df = df.drop(*({"open_time", "returns", "rolling_mean", "rolling_std"} - set(shown)))
         df = df.withColumn("_p", _params(rs)).select("*", "_p.*").drop("_p")
         df = df.withColumn("short_ma", _pick(F.col("short_window"), sizes, "_ma")).withColumn(
             "long_ma", _pick(F.col("long_window"), sizes, "_ma")
@@ -99,15 +104,47 @@ def crossover_sweep(series: DataFrame, rows: Sequence[dict], keys: Sequence[str]
         gw = S.chunk_window(gkeys, "step")
         df = df.withColumn("regime", SG.regime(F.col("short_ma"), F.col("long_ma")))
         df = df.withColumn("signal", SG.crossover(F.col("regime"), F.lag("regime").over(gw)))
-        df = S.own_rows(df).select(*gkeys, S.CHUNK, "step", "close", "prev_close", "signal", "initial_cash")
-        acct = PF.trade(df, action_target(F.col("signal")), F.col("initial_cash"), keys=gkeys)
-        parts.append(
-            acct.groupBy(*gkeys).agg(
-                PF.final_value(),
-                F.count_if(F.col("executed")).alias("n_trades"),
-            )
-        )
-    return _union(parts, spark, "grid_id bigint, symbol string, interval string, final_value double, n_trades bigint")
+        df = S.own_rows(df).select(*gkeys, S.CHUNK, "step", "close", "prev_close", "signal", "initial_cash", *shown)
+        parts.append(PF.trade(df, action_target(F.col("signal")), F.col("initial_cash"), keys=gkeys))
+    return parts
+
+
+def crossover_sweep(series: DataFrame, rows: Sequence[dict], keys: Sequence[str] = BAR_KEYS) -> DataFrame:
+    """Final value and executed-trade count of the crossover strategy per (grid row, series)."""
+    trades = F.count_if(F.col("executed")).alias("n_trades")
+    parts = [a.groupBy("grid_id", *keys).agg(PF.final_value(), trades) for a in crossover_accounts(series, rows, keys)]
+    schema = "grid_id bigint, symbol string, interval string, final_value double, n_trades bigint"
+    return _union(parts, series.sparkSession, schema)
+
+
+def walk_forward(series: DataFrame, rows: Sequence[dict], cash: float = 1000.0) -> DataFrame:
+    """Per series and month, the parameter set that had earned most by then, and what it went on to earn.
+
+    An account takes part in a month if it has rows both in and before it.  Equal scores
+    go to the smallest ``grid_id``.  ``value`` follows the chosen accounts from ``cash`` on.
+    """
+    month = F.trunc(F.to_date("open_time"), "month").alias("month")
+    accounts = crossover_accounts(series, rows, shown=("open_time",))
+    parts = [a.groupBy("grid_id", *BAR_KEYS, month, "initial_cash").agg(PF.final_value()) for a in accounts]
+    schema = "grid_id bigint, symbol string, interval string, month date, initial_cash double, final_value double"
+    ends = _union(parts, series.sparkSession, schema)
+    before = F.lag("final_value").over(Window.partitionBy("grid_id", *BAR_KEYS).orderBy("month"))
+    account = F.struct(
+        "grid_id", (F.col("_before") / F.col("initial_cash")).alias("score"),
+        (F.col("final_value") / F.col("_before")).alias("growth"),
+    )
+    ends = ends.withColumn("_before", before).filter("_before is not null")
+    # One account per parameter set, so the list is as short as the grid.
+    months = ends.groupBy(*BAR_KEYS, "month").agg(F.collect_list(account).alias("_accounts"))
+    highest = F.array_max("_accounts.score") * (1 - EQUAL_SCORES)
+    months = months.withColumn("_best", highest)
+    chosen = F.array_min(F.filter("_accounts", lambda a: a["score"] >= F.col("_best")))
+    so_far = Window.partitionBy(*BAR_KEYS).orderBy("month")
+    return (
+        months.withColumn("_chosen", chosen)
+        .select(*BAR_KEYS, "month", "_chosen.grid_id", "_chosen.growth", F.array_max("_accounts.growth").alias("best_growth"))
+        .withColumn("value", F.lit(cash) * F.product("growth").over(so_far))
+    )
 
 
 def momentum_sweep(series: DataFrame, rows: Sequence[dict], keys: Sequence[str] = BAR_KEYS) -> DataFrame:

@@ -57,7 +57,7 @@ def signal_frame(
     ``call``, the look-ahead-free ``lagged_signal`` (previous row's call, ''
     on the first row), cyclic ``label`` / ``cycle_action``, ``prev_close``,
     ``prev_signal``, ``prev_cycle_action`` and, when ``ahead`` is 1,
-    ``next_returns``.  Columns a caller does not select are pruned by the
+    ``next_returns`` and ``next_time``.  Columns a caller does not select are pruned by the
     optimiser.  The result keeps ``_chunk`` for the account scan that follows.
     """
     if short < 1 or long < 1:
@@ -85,7 +85,7 @@ def signal_frame(
         .withColumn("actual", sign_direction(F.col("returns")))
     )
     if ahead:
-        df = df.withColumn("next_returns", F.lead("returns").over(w))
+        df = df.withColumn("next_returns", F.lead("returns").over(w)).withColumn("next_time", F.lead("open_time").over(w))
     return S.own_rows(df)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from candlewick.functions.numeric import finite_or_null
 from candlewick.functions.text import action_target
 from candlewick.operators import bars as B
+from candlewick.operators import evaluation as E
+from candlewick.operators import grid as G
 from candlewick.operators import portfolio as PF
 from candlewick.operators import rates as R
 from candlewick.operators import signals as SG
@@ -33,6 +35,11 @@ def repair_hourly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_bar_repair(spark, tables_dir, new_work_dir(spark, "bar-repair"))
 
 
+def repaired_prepared(repaired: DataFrame) -> DataFrame:
+    """Prepared rows of repaired hourly bars."""
+    return prepared_hourly(repaired.select("symbol", F.col("open_time").alias("date"), "close"))
+
+
 def usd_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close and traded value of each current bar in US dollars, at the rate that held when the bar closed."""
     bars = current_bars(spark, tables_dir, (*B.BAR_ID, "close", "close_time", "quote_volume"))
@@ -82,8 +89,7 @@ def run_portfolio(spark: SparkSession, tables_dir: str, out_dir: str, cash: floa
     reason) and ``portfolio``, all under ``out_dir``.
     """
     repaired = run_bar_repair(spark, tables_dir, out_dir)
-    prices = repaired.select("symbol", F.col("open_time").alias("date"), "close")
-    signals = SG.signal_frame(prepared_hourly(prices), keys=("symbol",))
+    signals = SG.signal_frame(repaired_prepared(repaired), keys=("symbol",))
     rows = signals.select("symbol", "open_time", CHUNK, "step", "close", "prev_close", "signal")
     traded = PF.trade(rows, action_target(F.col("signal")), 1.0, keys=("symbol",)).select(
         "symbol", "open_time", "step", "close", "position", F.col("portfolio_value").alias("growth"),
@@ -107,3 +113,36 @@ def run_portfolio(spark: SparkSession, tables_dir: str, out_dir: str, cash: floa
 def portfolio_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1000 US dollars split over all markets and traded on crossovers, against buy and hold, per day."""
     return run_portfolio(spark, tables_dir, new_work_dir(spark, "portfolio"))
+
+
+def run_walk_forward(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Choose each market's crossover parameters month by month from past results; write ``choices`` under ``out_dir``."""
+    repaired = run_bar_repair(spark, tables_dir, out_dir)
+    series = repaired.select("symbol", F.lit("1h").alias("interval"), "open_time", "close")
+    rows = G.valid_rows(read_table(spark, tables_dir, "strategy_grid"), "crossover")
+    return write_table(G.walk_forward(series, rows).drop("interval"), f"{out_dir}/choices")
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What tuning is worth: each month, trade the parameters that did best until then."""
+    return run_walk_forward(spark, tables_dir, new_work_dir(spark, "walk-forward"))
+
+
+def crossover_luck_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each market's crossover result, and the share of shifted holding patterns that earn as much."""
+    repaired = run_bar_repair(spark, tables_dir, new_work_dir(spark, "luck-test"))
+    signals = SG.signal_frame(repaired_prepared(repaired), keys=("symbol",))
+    rows = signals.select("symbol", CHUNK, "step", "close", "prev_close", "signal")
+    return E.luck_shares(PF.trade(rows, action_target(F.col("signal")), keys=("symbol",)))
+
+
+def run_return_correlations(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write ``returns`` and ``pair_sums`` of all markets under ``out_dir``, and return their correlations."""
+    repaired = run_bar_repair(spark, tables_dir, out_dir)
+    returns = write_table(E.hourly_returns(repaired), f"{out_dir}/returns")
+    return E.correlations(returns, write_table(E.pair_sums(returns), f"{out_dir}/pair_sums"))
+
+
+def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of hourly returns for every pair of markets, to spread money over unlike ones."""
+    return run_return_correlations(spark, tables_dir, new_work_dir(spark, "correlations"))

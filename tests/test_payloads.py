@@ -180,3 +180,19 @@ def test_ingest_latest_poll_wins(spark, tables):
     want = {(r[0], r[1], r[2]): r[3] for r in latest}
     got = {(r.symbol, r.interval, r.open_time): r.requested_at for r in cur.collect()}
     assert got == want
+
+
+def test_times_with_parts_missing(spark):
+    times = {
+        "2024-01-01 05:00": "2024-01-01 05:00:00", "2024-01-01": "2024-01-01 00:00:00", "2024-01-01T05:00Z": "2024-01-01 05:00:00",
+        "2024-01-01T05:00+02": "2024-01-01 03:00:00", "2024-01-01T05:00:00.25-0130": "2024-01-01 06:30:00.250000",
+        "2024-01-01T05:00:00 +02:00": "2024-01-01 03:00:00", "2024-01-01Z": "2024-01-01 00:00:00",
+        "2024-13-01": None, "2024-01-01 25:00": None, "yesterday": None, "": None, "12": None, "2024-01-01 05:00:00 Mars": None,
+    }
+    listed = ",".join(f'{{"timestamp":"{t}","quote":{{"USD":{{"price":{i}}}}}}}' for i, t in enumerate(times))
+    rows = spark.createDataFrame(
+        [(1, "A", None, f'{{"data":{{"quotes":[{listed}]}}}}')],
+        "response_id bigint, symbol string, requested_at timestamp_ntz, payload string",
+    )
+    got = {int(r.close): str(r.date) for r in quotes.decode_quotes(rows).collect()}
+    assert got == {i: t for i, t in enumerate(times.values()) if t}
