@@ -56,6 +56,31 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def text_counts(column: pa.Array) -> list[pa.Array]:
+    """The five counts of every text of a binary column without nulls."""
+    data, at = binary_column(column)
+    words = read_words(column)
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[words.starts] += 1
+    inside[words.ends] -= 1
+    whole = (data & 0xC0) != 0x80
+    counts = [
+        np.diff(words.first),
+        _sums(np.cumsum(inside[:-1], dtype=np.int8).view(bool) & whole, at),
+        _sums(_SYMBOL[data], at),
+        np.array([repeated_lines(t) for t in column.to_pylist()]),
+        repeated_run_words(words.hashes, words.first),
+    ]
+    return [pa.array(c, pa.int64()) for c in counts]
+
+
+def counted(texts: pa.Array) -> pa.Array:
+    """The five counts of every text as a struct."""
+    parts = text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
+    found = [pa.StructArray.from_arrays(text_counts(part.column("text")), COUNTS) for part in parts]
+    return pa.concat_arrays(found) if found else pa.array([], pa.struct([(c, pa.int64()) for c in COUNTS]))
+
+
 def measure(docs: DataFrame, *kept: str) -> DataFrame:
     """The columns `kept` and five counts of every text; a null text counts as empty."""
     kept_types = ", ".join(f"`k{i}` {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(kept))
@@ -63,21 +88,7 @@ def measure(docs: DataFrame, *kept: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                column = part.column("text")
-                data, at = binary_column(column)
-                words = read_words(column)
-                inside = np.zeros(len(data) + 1, np.int8)
-                inside[words.starts] += 1
-                inside[words.ends] -= 1
-                whole = (data & 0xC0) != 0x80
-                counts = [
-                    np.diff(words.first),
-                    _sums(np.cumsum(inside[:-1], dtype=np.int8).view(bool) & whole, at),
-                    _sums(_SYMBOL[data], at),
-                    np.array([repeated_lines(t) for t in column.to_pylist()]),
-                    repeated_run_words(words.hashes, words.first),
-                ]
-                columns = [part.column(i) for i in range(len(kept))] + [pa.array(c, pa.int64()) for c in counts]
+                columns = [part.column(i) for i in range(len(kept))] + text_counts(part.column("text"))
                 yield pa.RecordBatch.from_arrays(columns, [*(f"k{i}" for i in range(len(kept))), *COUNTS])
 
     rows = docs.select(
@@ -138,16 +149,16 @@ def judge(docs: DataFrame, *kept: str, host: str = "source", min_words: int = MI
 def drop_poor(docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS) -> DataFrame:
     """The rows of `docs` that `judge` would keep.
 
-    The texts are measured twice, which costs less than sending them to meet their verdicts.
+    The documents are written once with their counts, which the hosts are judged by.
+    Only the texts go to Python for it, and none comes back.
     """
+    count = F.arrow_udf(counted, ", ".join(f"{c} long" for c in COUNTS))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    measured = stored(docs.select(F.struct(*docs.columns).alias("doc"), count(text).alias("counts")), "measured")
     rules = failed_rules(min_words)
-    hosts = stored(rejected_hosts(measure(docs, host), host, min_words).withColumnRenamed(host, "_rejected"), "hosts")
-    columns = [f"_{i}" for i in range(len(docs.columns))]
-    found = measure(docs.select("text", *(F.col(c).alias(n) for c, n in zip(docs.columns, columns, strict=True))), *columns)
-    found = found.filter(~(rules["short"] | rules["repetitive"]))
-    if not hosts.isEmpty():
-        found = found.join(hosts, F.col(columns[docs.columns.index(host)]).eqNullSafe(F.col("_rejected")), "left_anti")
-    return found.select(*(F.col(n).alias(c) for c, n in zip(docs.columns, columns, strict=True)))
+    hosts = rejected_hosts(measured.select(F.col("doc")[host].alias("host"), "counts.*"), "host", min_words)
+    found = measured.select("doc", "counts.*").filter(~(rules["short"] | rules["repetitive"]))
+    return found.join(stored(hosts, "hosts"), F.col("doc")[host].eqNullSafe(F.col("host")), "left_anti").select("doc.*")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
