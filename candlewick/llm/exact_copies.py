@@ -17,8 +17,13 @@ BLOCK_BYTES = 8192
 
 
 def _named(groups: DataFrame, *key: str) -> DataFrame:
-    """Integer names, in sort order, for the keys that occur at least twice."""
-    shared = groups.filter("occurrences > 1").orderBy(*key)
+    """Integer names, in sort order, for the keys that occur at least twice.
+
+    Keys are sorted by a hash first: Spark picks the bounds of sorted partitions from a
+    sample on the driver, and long keys would fill it.  Each key still has its own name.
+    """
+    order = F.xxhash64(*key)
+    shared = groups.filter("occurrences > 1").repartitionByRange(order).sortWithinPartitions(order, *key)
     return stored(shared.withColumn("name", F.monotonically_increasing_id()).drop("occurrences"), "names")
 
 
