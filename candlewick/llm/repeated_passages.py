@@ -232,12 +232,12 @@ def cut_repeats(docs: DataFrame, *kept: str, keep_spacing: bool = False) -> Data
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """`docs` with repeated passages cut from the texts; n_chars, if there, follows the text."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    found = cut_repeats(docs, *others, keep_spacing=True)
-    if "n_chars" in others:
+    names = {c: f"_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    found = cut_repeats(docs.withColumnsRenamed(names), *names.values(), keep_spacing=True)
+    if n_chars := names.get("n_chars"):
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        found = found.withColumn("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+        found = found.withColumn(n_chars, F.when(F.col("n_removed") > 0, length).otherwise(F.col(n_chars)))
+    return found.select(*(F.col(names.get(c, c)).alias(c) for c in docs.columns))
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:

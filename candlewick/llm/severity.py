@@ -113,7 +113,7 @@ def learn(docs: DataFrame, grades: DataFrame, max_sample: int = MAX_SAMPLE) -> S
                 yield pa.RecordBatch.from_arrays([part.column("grade"), found], ["grade", "words"])
 
     # At most max_sample small rows are broadcast here.
-    rows = _bare(docs.join(F.broadcast(sample), "doc_id"), "grade").mapInArrow(words, "grade int, words binary").toArrow()
+    rows = _bare(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "grade").mapInArrow(words, "grade int, words binary").toArrow()
     texts = [np.frombuffer(x, np.uint64) for x in rows.column("words").to_pylist()]
     doc = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
     return fit(np.concatenate([np.empty(0, np.uint64), *texts]), doc, rows.column("grade").to_numpy().astype(np.int64))

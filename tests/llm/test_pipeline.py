@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -39,5 +40,16 @@ def test_texts_with_four_fifths_in_common_are_similar(spark, documents):
     assert sorted(d.doc_id for d in left) == [1, 3]
 
 
+def test_documents_keep_columns_named_like_those_used_inside(spark, documents):
+    names = ["n_words", "part", "kind", "data", "grade", "host", "counts", "doc", "name", "block", "n", "n_removed", "component_id", "_0"]
+    docs = documents([(1, words("a", 200)), (2, words("a", 200)), (3, words("a", 199)), (4, words("b", 60))])
+    docs = docs.withColumns({c: F.concat(F.lit(c), F.col("doc_id")) for c in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs, before = stage(spark, docs, ""), docs
+        assert docs.dtypes == before.dtypes
+    assert sorted(r.doc_id for r in docs.collect()) == [2, 4]
+    assert all(r[c] == f"{c}{r.doc_id}" for r in docs.collect() for c in names)
+
+
 def test_no_documents(spark, tables):
     assert corpus_pipeline.run(spark, tables([])).count() == 0

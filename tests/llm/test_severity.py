@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from candlewick.llm import severity
 
 
@@ -31,5 +33,6 @@ def test_without_grades_nothing_is_toxic(documents, spark):
     docs, none = documents([(1, "a"), (1, "a")]), spark.createDataFrame([], "doc_id long, grade int")
     found = severity.grade(docs, severity.learn(docs, none)).collect()
     assert [(r.severity, r.toxic) for r in found] == [(0.0, False)] * 2
+    docs = docs.withColumns({"grade": F.lit("another column"), "words": F.lit(1)})
     model = severity.learn(docs, spark.createDataFrame([(1, 1)], "doc_id long, grade int"))
     assert severity.grade(documents([]), model).count() == 0
