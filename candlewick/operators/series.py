@@ -170,3 +170,17 @@ def running(
         else F.greatest(F.col("_local"), F.col("_carry"))
     )
     return scanned.join(carry, [*keys, CHUNK]).withColumn(out, combined).drop("_local", "_carry")
+
+
+def product_before(df: DataFrame, keys: Sequence[str], idx: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the product of ``value`` over all earlier rows of the series, 1 on the first.
+
+    ``df`` must carry ``_chunk`` (without neighbour copies), as for ``running``.
+    """
+    keys = list(keys)
+    earlier = chunk_window(keys, idx).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = materialize(df.withColumn("_local", F.coalesce(F.product(value).over(earlier), F.lit(1.0))))
+    chunks = scanned.groupBy(*keys, CHUNK).agg(F.product(value).alias("_product"))
+    prev = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.select(*keys, CHUNK, F.coalesce(F.product("_product").over(prev), F.lit(1.0)).alias("_carry"))
+    return scanned.join(carry, [*keys, CHUNK]).withColumn(out, F.col("_carry") * F.col("_local")).drop("_local", "_carry")
