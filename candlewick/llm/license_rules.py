@@ -124,13 +124,64 @@ for _id, _gnu, _versions in (("GPL", "", "23"), ("LGPL", "Lesser ", ("2.1", "3")
         _only += [f"{_s} under the GNU {_gnu}General Public License, version {_version}" for _s in _SUBJECTS]
         _add(f"{_spdx}-only", _only)
 
-#: One of these stands in every known sentence; texts without them need no closer look.
-CUE = re.compile("licen[sc]e|permi(?:ssion|tted)|redistribut|contributors|copyright|public domain", re.IGNORECASE)
-_END = re.compile(r"[.;:!?]+(?=\s|$)|\n")
+# The headings of full licence texts.
+_add("MIT", ["MIT License", "The MIT License", "The MIT License (MIT)"])
+_add("ISC", ["ISC License"])
+_add("BSD-2-Clause", ["BSD 2-Clause License"])
+_add("BSD-3-Clause", ["BSD 3-Clause License"])
+_add("Apache-2.0", ["Apache License Version 2.0, January 2004"])
+_add("BSL-1.0", ["Boost Software License - Version 1.0 - August 17th, 2003"])
+_add("MPL-2.0", ["Mozilla Public License Version 2.0"])
+_add("GPL-2.0-only", ["GNU General Public License Version 2, June 1991"])
+_add("GPL-3.0-only", ["GNU General Public License Version 3, 29 June 2007"])
+_add("LGPL-2.1-only", ["GNU Lesser General Public License Version 2.1, February 1999"])
+_add("LGPL-3.0-only", ["GNU Lesser General Public License Version 3, 29 June 2007"])
+_add("AGPL-3.0-only", ["GNU Affero General Public License Version 3, 19 November 2007"])
+
+#: Names of licences as notices write them, in normalised words.
+NAMES = {
+    "MIT": "mit|expat",
+    "ISC": "isc",
+    "Zlib": "zlib",
+    "Unlicense": "unlicense",
+    "BSD-2-Clause": "bsd 2 clause|2 clause bsd|simplified bsd",
+    "BSD-3-Clause": "bsd 3 clause|3 clause bsd|new bsd|modified bsd",
+    "Apache-2.0": "apache(?: software)?(?: license)?(?: version)? v?2(?: 0)?",
+    "BSL-1.0": "boost(?: software license)?(?: version)?(?: v?1 0)?",
+    "MPL-2.0": "(?:mozilla public license|mpl)(?: version)? ?v?2(?: 0)?",
+    "EPL-2.0": "(?:eclipse public license|epl)(?: version)? ?v?2(?: 0)?",
+    "CC0-1.0": "(?:creative commons )?cc0(?: 1 0)?(?: universal)?",
+}
+GNU_NAMES = {"AGPL": "affero ", "LGPL": "(?:lesser|library) ", "GPL": ""}
+COMMONS_TERMS = {"BY": "by|attribution", "NC": "nc|non ?commercial", "ND": "nd|no ?deriv(?:ative)?s", "SA": "sa|share ?alike"}
+
+# Short names are also common words, so what follows must show that a licence is meant.
+_NEXT = r"(?:(?<=\d)\b|(?=(?: public| open source| software)? license\b| or | and | see |$))"
+_NAMED = [(name, re.compile(f"(?:{words}){_NEXT}")) for name, words in NAMES.items()]
+_GNU = [
+    (short, re.compile(
+        rf"(?:gnu )?(?:{short.lower()}|{word}general public license)(?: {short.lower()})?"
+        r"(?:(?: license)?(?: version)? ?v?(?P<major>\d)(?: (?P<minor>\d))?)?(?P<later>(?: of the license)? or(?: at your option)?(?: any)? later)?\b"
+    ))
+    for short, word in GNU_NAMES.items()
+]
+_TERM = "|".join(COMMONS_TERMS.values())
+_COMMONS = re.compile(rf"(?:cc|creative commons)(?P<terms>(?: (?:{_TERM}))+)(?: license)?(?: version)? v?(?P<version>\d \d)\b")
+#: What stands before a licence's name in a notice, and between two names.
+_UNDER = re.compile(
+    r"(?:\b(?:licensed|released|distributed|available|published|provided|shared) (?:to you |as open source )?under|^license(?: is)?) "
+    r"(?:the )?(?:terms (?:and conditions )?of )?(?:either )?(?:of )?(?:the |an? )?"
+)
+_ALSO = re.compile(r"(?:(?: public| open source| software)? license)? (?:and or|or|and) (?:under )?(?:the )?(?:terms of )?(?:the )?")
+
+#: One of these stands in every known sentence and notice; texts without them need no closer look.
+CUES = ("license", "licence", "permission", "permitted", "redistribut", "contributors", "copyright", "public domain", "under")
+_END = re.compile(r"[.;:!?]+(?=\s|$)|\n|\"[,}]")
 _ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?\)*"
 #: The machine-readable line of source files, with its licence expression.
 SPDX_LINE = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)")
 SPDX = "spdx:"
+NOTICE = "notice:"
 SLOT_WORDS = 15
 
 KNOWN = {normalised(text): key for key, text in SENTENCES.items() if "{name}" not in text}
@@ -153,9 +204,11 @@ def known_sentences(text: str) -> list[str]:
 
     A sentence may run over several lines and hold marks that often end one, so
     pieces between line ends and such marks are joined as long as a known
-    sentence begins with them; the longest match counts.
+    sentence begins with them; the longest match counts.  Other sentences count
+    if they say that something is licensed under a licence named there.
     """
-    if not CUE.search(text):
+    lower = text.lower()
+    if not any(cue in lower for cue in CUES):
         return []
     found = []
     for n, part in enumerate(SPDX_LINE.split(text)):
@@ -170,6 +223,33 @@ def _spdx_names(expression: str) -> list[str]:
     return [SPDX + name for name in names if name not in ("NONE", "NOASSERTION")]
 
 
+def _name_at(sentence: str, at: int) -> tuple[str, int] | None:
+    """The licence whose name stands at a position of a normalised sentence, and where the name ends."""
+    for name, pattern in _NAMED:
+        if m := pattern.match(sentence, at):
+            return name, m.end()
+    if m := _COMMONS.match(sentence, at):
+        terms = [t for t, words in COMMONS_TERMS.items() if re.search(rf"\b(?:{words})\b", m["terms"])]
+        if terms[0] == "BY":
+            return f"CC-{'-'.join(terms)}-{m['version'].replace(' ', '.')}", m.end()
+    for short, pattern in _GNU:
+        if m := pattern.match(sentence, at):
+            # Without a version, any one may be chosen.
+            version = f"{m['major']}.{m['minor'] or 0}" if m["major"] else {"LGPL": "2.0"}.get(short, "1.0")
+            return f"{short}-{version}-{'or-later' if m['later'] or not m['major'] else 'only'}", m.end()
+    return None
+
+
+def named_licenses(sentence: str, begin: int) -> list[str]:
+    """Licences that a normalised sentence names as its subject's, if it starts to say so before ``begin``."""
+    found = []
+    lead = _UNDER.search(sentence)
+    while lead and (found or lead.start() < begin) and (named := _name_at(sentence, lead.end())):
+        found.append(named[0])
+        lead = _ALSO.match(sentence, named[1])
+    return found
+
+
 def _sentences(text: str) -> list[str]:
     pieces = [p for p in map(normalised, _END.split(text)) if p]
     found, i = [], 0
@@ -187,6 +267,10 @@ def _sentences(text: str) -> list[str]:
                 break
         if key:
             found.append(key)
+        elif "under" in pieces[i] or pieces[i].startswith("license"):
+            # Names may stand on the next line.
+            ways = (named_licenses(" ".join(pieces[i:k]), len(pieces[i])) for k in (i + 1, i + 2))
+            found += [NOTICE + name for name in max(ways, key=len)]
         i = after
     return found
 
@@ -197,8 +281,8 @@ def match_rules(sentences: list[str]) -> list[str]:
     while i < len(sentences):
         rules = BY_FIRST.get(sentences[i], [])
         name, rule = next((r for r in rules if tuple(sentences[i : i + len(r[1])]) == r[1]), (None, (None,)))
-        if sentences[i].startswith(SPDX):
-            name = sentences[i].removeprefix(SPDX)
+        if sentences[i].startswith((SPDX, NOTICE)):
+            name = sentences[i].partition(":")[2]
         if name and name not in found:
             found.append(name)
         i += len(rule)

@@ -12,7 +12,7 @@ from candlewick.llm.license_rules import RULES, SENTENCES
 
 def test_every_known_sentence_is_found_wrapped_and_in_prose():
     for key, sentence in SENTENCES.items():
-        assert license_rules.CUE.search(sentence)
+        assert any(cue in sentence.lower() for cue in license_rules.CUES)
         wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(sentence, 40))
         for text in (f"{sentence}.", f"some words\n{sentence.upper()}.\nmore", f"End. {wrapped};\n more"):
             assert license_rules.known_sentences(text) == [key]
@@ -62,6 +62,35 @@ def test_notices_as_they_stand_in_documents(text, licenses):
     assert license_rules.match_rules(license_rules.known_sentences(text)) == licenses
 
 
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+        ("This software is released under the MIT License", ["MIT"]),
+        ("MIT License\n\nCopyright (c) 2020 Example", ["MIT"]),
+        ("Licensed under MIT.\nUse it wisely.", ["MIT"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("Dual-licensed under MIT or\nApache 2.0", ["MIT", "Apache-2.0"]),
+        ("                                 Apache License\n                           Version 2.0, January 2004", ["Apache-2.0"]),
+        ("Made available under the Apache License 2.0 unless noted", ["Apache-2.0"]),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", ["GPL-3.0-only"]),
+        ("The project is licensed under GPLv3.", ["GPL-3.0-only"]),
+        ("Released under GPLv2 or later", ["GPL-2.0-or-later"]),
+        ("Released under the terms of the GNU General Public License.", ["GPL-1.0-or-later"]),
+        ("It is distributed under the terms of the GNU Lesser General Public\nLicense v2.1.", ["LGPL-2.1-only"]),
+        ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+        ("This code is available under the 3-clause BSD license.", ["BSD-3-Clause"]),
+        ('{"license": "MIT", "name": "example"}', ["MIT"]),
+        ("All content is available under CC BY-NC-SA 4.0 unless noted", ["CC-BY-NC-SA-4.0"]),
+        ("The album was released under the Boost label.", []),
+        ("The beer is licensed under state law. MIT is a school.", []),
+        ("A license is needed to park at MIT. It was published under the title MIT license to kill.", []),
+    ],
+)
+def test_everyday_notices_name_their_licences(text, licenses):
+    assert license_rules.match_rules(license_rules.known_sentences(text)) == licenses
+
+
 def test_documents(spark, tables):
     rows = [
         (1, "Text.\nReleased under the MIT License.\nThis is licensed to nobody."),
