@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.session import new_work_dir
 
+BATCH_BYTES = 4 << 20
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a result that several later steps read, and read it back.
@@ -19,6 +21,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
+    """Let this session send about `size` bytes to Python at once.
+
+    Spark's default of 64 MiB is held several times over, by the executor and by each Python worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def spread_join(rows: DataFrame, labels: DataFrame, on: list[str], salts: int = 16) -> DataFrame:
     """Left join to a table of small rows with unique keys, many rows of which may share a key.
 

@@ -8,6 +8,8 @@ such a cut, so the ids equal those of the text encoded as a whole.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import re
 from functools import lru_cache
@@ -63,9 +65,10 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.lower = "Lowercase" in repr(self.tokenizer.normalizer)
         self.characters = byte_characters()
-        self._reset()
+        self.forget()
 
-    def _reset(self) -> None:
+    def forget(self) -> None:
+        """Start the table of words afresh, which holds about 100 MB when it is full."""
         self.rows: dict[bytes, int] = {}
         self.parts: dict[str, list[int]] = {}
         self.ids = np.empty(0, np.uint32)
@@ -126,7 +129,7 @@ class WordEncoder:
         raw, ranges = found.tobytes(), ranges.tolist()
         words = [raw[a:b] for a, b in zip(ranges[:-1], ranges[1:], strict=True)]
         if len(self.rows) > KEPT_WORDS:
-            self._reset()
+            self.forget()
         if new := [w for w in words if w not in self.rows]:
             self._learn(new)
         row = np.array([self.rows[w] for w in words], np.int64)[pieces.indices.to_numpy()]
@@ -152,6 +155,17 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library can.
+
+    Python workers live on after their task, and what they keep is missing to the next job.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def binary_parts(values: np.ndarray, first: np.ndarray) -> pa.Array:
     """A binary column whose value i holds the bytes of values[first[i]:first[i + 1]]."""
     at = (first * values.itemsize).astype(np.int64)
