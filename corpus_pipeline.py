@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, tables) and works on all that the one before it
-kept.  All but the last return the columns of the documents table.
+kept.  All but the last return the columns of the documents table.  Stages that
+need Python set the session's size of the batches sent there to a few megabytes.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.llm import exact_copies, host_quality, near_copies, packing, repeated_passages
-from candlewick.llm.stored import stored
+from candlewick.llm.stored import small_batches, stored
 from candlewick.llm.word_encoder import tokenizer_file
 
 #: Shingles in common, in hundredths of all shingles of two documents, from which training keeps only one of them.
@@ -18,6 +19,7 @@ SIMILAR_SHARE = 80
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that fail the quality rules or come from a failing host."""
+    small_batches(spark)
     return host_quality.drop_poor(docs)
 
 
@@ -28,16 +30,19 @@ def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, tables: str) -
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of each group of near duplicates, keep the smallest doc_id."""
+    small_batches(spark)
     return near_copies.drop_near_copies(docs, SIMILAR_SHARE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages that stand in an earlier document."""
+    small_batches(spark)
     return repeated_passages.drop_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Pack the tokens of what is left into training sequences."""
+    small_batches(spark)
     return packing.pack(docs, tokenizer_file(packing.WORD_FILE))
 
 
