@@ -56,9 +56,11 @@ def run_cyclic_backtest(spark: SparkSession, tables_dir: str, out_dir: str, cash
     """Trade the repeating schedule; write the account per bar to ``out_dir/accounts``.
 
     Series left out for a prepared close of 0 or below are listed in ``out_dir/rejected_series``.
+    Both come from the prepared rows, which are kept in ``out_dir/prepared``.
     """
-    write_table(PF.rejected_series(prepared(spark, tables_dir)), f"{out_dir}/rejected_series")
-    account = cyclic_account(signals(spark, tables_dir), cash, ("short_ma", "long_ma", "signal", "label")).select(
+    rows = write_table(prepared(spark, tables_dir), f"{out_dir}/prepared")
+    write_table(PF.rejected_series(rows), f"{out_dir}/rejected_series")
+    account = cyclic_account(SG.signal_frame(rows), cash, ("short_ma", "long_ma", "signal", "label")).select(
         *KEYS, "open_time", "close", "short_ma", "long_ma", "signal", "label", "action", *ACCOUNT
     )
     return write_table(account, f"{out_dir}/accounts")
