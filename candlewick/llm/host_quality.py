@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.stored import stored
-from candlewick.llm.words import binary_column, read_words, run_hashes, text_slices
+from candlewick.llm.words import binary_column, read_words, release_memory, run_hashes, text_slices
 
 MIN_WORDS = 50
 #: A host is rejected when its shrunk failure rate of any rule lies above this.
@@ -78,6 +78,7 @@ def counted(texts: pa.Array) -> pa.Array:
     """The five counts of every text as a struct."""
     parts = text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
     found = [pa.StructArray.from_arrays(text_counts(part.column("text")), COUNTS) for part in parts]
+    release_memory()
     return pa.concat_arrays(found) if found else pa.array([], pa.struct([(c, pa.int64()) for c in COUNTS]))
 
 

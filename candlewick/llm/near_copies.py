@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.components import connected_components
 from candlewick.llm.stored import spread_join, stored
-from candlewick.llm.words import mix, read_words, run_hashes, text_slices
+from candlewick.llm.words import mix, read_words, releasing, run_hashes, text_slices
 
 SHINGLE_WORDS = 5
 #: Shingles in common, in hundredths of all shingles of two documents, from which they are linked.
@@ -121,7 +121,7 @@ def sketch(docs: DataFrame, share: int = SHARE) -> DataFrame:
                     [part.column("doc_id"), *columns], ["doc_id", "n_shingles", "x", "y", "registers"]
                 )
 
-    return _texts(docs).mapInArrow(run, "doc_id long, n_shingles long, x long, y long, registers binary")
+    return _texts(docs).mapInArrow(releasing(run), "doc_id long, n_shingles long, x long, y long, registers binary")
 
 
 def _buckets(members: DataFrame, width: int) -> DataFrame:
@@ -187,7 +187,7 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame, share: int = SHARE) -> D
                 n_a, n_b = (batch.column(f"n_shingles_{s}").to_numpy() for s in "ab")
                 yield batch.select(["a", "b"]).filter(pa.array(could_be_linked(a, b, n_a, n_b, share)))
 
-    return _both(pairs, sketches, "n_shingles", "registers").mapInArrow(run, "a long, b long")
+    return _both(pairs, sketches, "n_shingles", "registers").mapInArrow(releasing(run), "a long, b long")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     # A merge join at every size: the wanted documents grow with the corpus, so no plan should count on broadcasting them.
     texts = _texts(docs).join(wanted.hint("merge"), "doc_id", "left_semi")
-    return stored(texts.mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
+    return stored(texts.mapInArrow(releasing(sets), "doc_id long, shingles binary"), "shingles")
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, share: int = SHARE) -> DataFrame:
@@ -218,7 +218,7 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, share: int = SHARE) -> Da
                 keep.append(100 * common >= share * (len(x) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return _both(pairs, shingle_sets(docs, wanted), "shingles").mapInArrow(confirm, "a long, b long")
+    return _both(pairs, shingle_sets(docs, wanted), "shingles").mapInArrow(releasing(confirm), "a long, b long")
 
 
 def families(buckets: DataFrame, components: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.word_encoder import release_memory, tokenizer_file, word_encoder
-from candlewick.llm.words import text_slices
+from candlewick.llm.word_encoder import tokenizer_file, word_encoder
+from candlewick.llm.words import releasing, text_slices
 
 WORD_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -162,9 +162,8 @@ def pack(docs: DataFrame, path: str, size: int = SEQUENCE_TOKENS, end_id: int =
         if types is not None:
             yield from rows(packer.finish())
         encoder.forget()
-        release_memory()
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(run, schema)
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(releasing(run), schema)
 
 
 def packed_documents(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:

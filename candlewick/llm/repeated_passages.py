@@ -23,6 +23,7 @@ from candlewick.llm.words import (
     Words,
     pack_hashes,
     read_words,
+    releasing,
     run_hashes,
     task_of,
     text_slices,
@@ -213,16 +214,16 @@ def cut_repeats(docs: DataFrame, *kept: str, keep_spacing: bool = False) -> Data
     parts = tasks | 1
     named = docs.filter("doc_id is not null")
     runs = named.select("doc_id", text.alias("text")).mapInArrow(
-        _deal(tasks), "task int, steps binary, counts binary, hashes binary"
+        releasing(_deal(tasks)), "task int, steps binary, counts binary, hashes binary"
     )
-    reports = runs.repartitionById(tasks, "task").mapInArrow(_report(parts), "part long, kind int, data binary")
+    reports = runs.repartitionById(tasks, "task").mapInArrow(releasing(_report(parts)), "part long, kind int, data binary")
     types = {c: docs.schema[c].dataType for c in kept}
     part = F.pmod("doc_id", F.lit(parts)).alias("part")
     rows = named.select(part, F.lit(DOCUMENT).alias("kind"), text.alias("data"), F.col("doc_id").cast("long").alias("doc_id"), *kept)
     none = [F.lit(None).cast(t).alias(c) for c, t in types.items()]
     together = rows.union(reports.select("part", "kind", "data", F.lit(None).cast("long").alias("doc_id"), *none))
     schema = ", ".join(["doc_id long, n_words long, n_removed long, text binary", *(f"`{c}` {t.simpleString()}" for c, t in types.items())])
-    found = together.repartitionById(parts, F.col("part").cast("int")).drop("part").mapInArrow(_cut([*kept], keep_spacing), schema)
+    found = together.repartitionById(parts, F.col("part").cast("int")).drop("part").mapInArrow(releasing(_cut([*kept], keep_spacing)), schema)
     words = F.filter(F.split("text", "[ \\t-\\r]+"), lambda w: w != "")
     unnamed = docs.filter("doc_id is null").select("doc_id", "text", *kept).withColumn("text", F.coalesce("text", F.lit("")))
     left = F.col("text") if keep_spacing else F.array_join(words, " ")

@@ -8,8 +8,6 @@ such a cut, so the ids equal those of the text encoded as a whole.
 
 from __future__ import annotations
 
-import ctypes
-import gc
 import os
 import re
 from functools import lru_cache
@@ -155,17 +153,6 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def release_memory() -> None:
-    """Give freed memory back to the system, where the C library can.
-
-    Python workers live on after their task, and what they keep is missing to the next job.
-    """
-    gc.collect()
-    pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-        trim(0)
-
-
 def binary_parts(values: np.ndarray, first: np.ndarray) -> pa.Array:
     """A binary column whose value i holds the bytes of values[first[i]:first[i + 1]]."""
     at = (first * values.itemsize).astype(np.int64)

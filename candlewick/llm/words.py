@@ -8,7 +8,9 @@ get a hash made from those of their words, without any Python loop over words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,6 +53,30 @@ _POWER = _powers(_BASE, _HASH_SPAN + 1)
 _INVERSE = _powers(pow(_BASE, -1, 1 << 64), _HASH_SPAN + 1)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library can.
+
+    Python workers live on after their task, and what they keep is missing to the next job.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def releasing(task: Task) -> Task:
+    """The same work on a partition's batches, with freed memory given back at its end."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 @dataclass
 class Words:
     """Words of a few documents: byte ranges, hashes, and each document's range of words.
