@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.session import new_work_dir
+from candlewick.session import materialize, new_work_dir
 from candlewick.sources import candles, quotes
 from candlewick.sources import prices as P
 from candlewick.sources.tables import read_table, write_table
@@ -29,16 +29,16 @@ def payload_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_candle_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write the current candle table to ``out_dir/candles`` and failed responses to ``out_dir/quarantine``."""
-    responses = read_table(spark, tables_dir, "candle_responses")
-    write_table(candles.failed_candle_responses(responses), f"{out_dir}/quarantine")
-    return write_table(candles.ingest_candles(responses), f"{out_dir}/candles")
+    classified = materialize(candles.classify(read_table(spark, tables_dir, "candle_responses")).drop("payload"))
+    write_table(candles.failures(classified), f"{out_dir}/quarantine")
+    return write_table(candles.candle_table(classified), f"{out_dir}/candles")
 
 
 def run_quote_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write the hourly price table to ``out_dir/prices`` and failed responses to ``out_dir/quarantine``."""
-    responses = read_table(spark, tables_dir, "quote_responses")
-    write_table(quotes.failed_quote_responses(responses), f"{out_dir}/quarantine")
-    return write_table(quotes.ingest_quotes(responses), f"{out_dir}/prices")
+    classified = materialize(quotes.classify(read_table(spark, tables_dir, "quote_responses")).drop("payload"))
+    write_table(quotes.failures(classified), f"{out_dir}/quarantine")
+    return write_table(quotes.quote_table(classified), f"{out_dir}/prices")
 
 
 def ingest_candle_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,6 +44,8 @@ def classify(responses: DataFrame) -> DataFrame:
     ``code`` is present and not 0, null or false; ``detail`` is its ``msg``),
     ``unexpected_shape`` (any other non-array JSON) or ``wrong_field_count``
     (an element that is not an array of 12 fields).  An empty array is good.
+    JSON in which an object repeats a key counts as ``invalid_json``, because
+    its value is ambiguous.
     """
     df = responses.withColumn("_v", parse_whole_json(F.col("payload"))).withColumn(
         "_candles", F.try_variant_get(F.col("_v"), "$", "array<array<string>>")
@@ -111,15 +113,19 @@ def decode_candles(responses: DataFrame) -> DataFrame:
     )
 
 
-def failed_candle_responses(responses: DataFrame) -> DataFrame:
-    """Responses that cannot be decoded, with the reason."""
+def failures(classified: DataFrame) -> DataFrame:
+    """Classified responses that cannot be decoded, with the reason."""
     return (
-        classify(responses)
-        .filter(F.col("reason").isNotNull())
+        classified.filter(F.col("reason").isNotNull())
         .select(F.lit("candles").alias("source"), "response_id", "symbol", "reason", "detail")
     )
 
 
+def failed_candle_responses(responses: DataFrame) -> DataFrame:
+    """Responses that cannot be decoded, with the reason."""
+    return failures(classify(responses))
+
+
 def current_candles(decoded: DataFrame) -> DataFrame:
     """One row per (symbol, interval, open time): the candle from the latest poll.
 
@@ -140,10 +146,15 @@ def current_candles(decoded: DataFrame) -> DataFrame:
     )
 
 
-def ingest_candles(responses: DataFrame) -> DataFrame:
-    """The current candle table of all good responses (all twelve fields decoded)."""
+def candle_table(classified: DataFrame) -> DataFrame:
+    """The current candle table of all good ones among classified responses (all twelve fields decoded)."""
     fields = [f for f in CANDLE_FIELDS if f not in ("open_time", "ignore")]
-    return current_candles(candle_rows(classify(responses), fields))
+    return current_candles(candle_rows(classified, fields))
+
+
+def ingest_candles(responses: DataFrame) -> DataFrame:
+    """The current candle table of all good responses."""
+    return candle_table(classify(responses))
 
 
 def provisional_candles(responses: DataFrame) -> DataFrame:

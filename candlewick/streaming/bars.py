@@ -79,6 +79,16 @@ def current_series_tail(spark: SparkSession, state: str, cutoffs: DataFrame) ->
     )
 
 
+def replaceable_rows(spark: SparkSession, table: str, since: DataFrame, whole: DataFrame, live: str) -> DataFrame:
+    """Keys of stored rows that new results may replace, reading only the series and months concerned.
+
+    These are the rows from ``_since`` on of the series in ``since``, and all rows of the series in ``whole``.
+    """
+    tail = current_series_tail(spark, table, since.withColumnRenamed("_since", "_cutoff"))
+    rows = tail.unionByName(current_series_bars(spark, table, whole))
+    return rows.filter(F.col(live).isNotNull()).select(*B.BAR_ID)
+
+
 def _per_series_upsert(rows: DataFrame, touched: DataFrame, out: str, live: str, epoch: int) -> None:
     """Upsert one row per touched series; a touched series without a row becomes a tombstone."""
     full = touched.join(rows, list(SERIES), "left").withColumn("_epoch", F.lit(epoch).cast("bigint"))
@@ -193,11 +203,7 @@ def run_equity_stream(spark, tables_dir, out_dir, max_files_per_trigger=None) ->
             tail.filter(F.col("open_time") >= F.col("_since")).drop("_since")
         )
         if K.table_exists(spark, curve):
-            scope = rest.withColumn("_since", F.lit(None).cast("timestamp_ntz")).unionByName(done)
-            old = K.read_current(spark, curve, live="portfolio_value")
-            old = old.join(scope, list(SERIES)).filter(
-                F.col("_since").isNull() | (F.col("open_time") >= F.col("_since"))
-            ).select(*SERIES, "open_time")
+            old = replaceable_rows(spark, curve, done, rest, "portfolio_value")
             gone = old.join(new, [*SERIES, "open_time"], "left_anti")
             for c in CURVE_COLUMNS[1:]:
                 gone = gone.withColumn(c, F.lit(None).cast(curve_schema[c].dataType))
@@ -272,23 +278,19 @@ def run_alert_stream(spark, tables_dir, out_dir, max_files_per_trigger=None) ->
         if not K.table_exists(spark, out):
             new = whole(touched.select(*SERIES))
         else:
-            old = K.read_current(spark, out, live="signal")
             # a new series never passes the tail check (its first bar is _since)
             tail_alerts, served = alerts_since(spark, state, touched)
             rest = touched.join(served, list(SERIES), "left_anti").select(*SERIES)
             new = tail_alerts.unionByName(whole(rest))
             # old alerts that may have changed: every alert of a recomputed
             # series, from _since on for a series served by its tail
-            scope = rest.withColumn("_since", F.lit(None).cast("timestamp_ntz")).unionByName(served)
-            old = old.join(scope, list(SERIES)).filter(
-                F.col("_since").isNull() | (F.col("open_time") >= F.col("_since"))
-            ).select(*SERIES, "open_time")
+            old = replaceable_rows(spark, out, served, rest, "signal")
             gone = old.join(new, [*SERIES, "open_time"], "left_anti").select(
                 *SERIES, "open_time", F.lit(None).cast("double").alias("close"), F.lit(None).cast("string").alias("signal")
             )
             new = new.unionByName(gone)
         rows = new.withColumn("_epoch", F.lit(epoch).cast("bigint"))
-        K.upsert(rows, out, B.BAR_ID, ("_epoch",), K.month_part(F.col("open_time")))
+        K.upsert(rows, out, B.BAR_ID, ("_epoch",), _state_part())
 
     run_micro_batches(read_stream(spark, tables_dir, "bars", max_files_per_trigger), process, f"{out_dir}/_checkpoint")
     return K.read_current(spark, out, live="signal").drop("_epoch")

@@ -196,3 +196,9 @@ def test_times_with_parts_missing(spark):
     )
     got = {int(r.close): str(r.date) for r in quotes.decode_quotes(rows).collect()}
     assert got == {i: t for i, t in enumerate(times.values()) if t}
+
+
+def test_objects_that_repeat_a_key_are_invalid(spark):
+    df = spark.createDataFrame([(1, "A", '{"code": 1, "code": 0}')], "response_id long, symbol string, payload string")
+    assert [r.reason for r in candles.failed_candle_responses(df).collect()] == ["invalid_json"]
+    assert [r.reason for r in quotes.failed_quote_responses(df).collect()] == ["invalid_json"]

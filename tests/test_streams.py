@@ -203,3 +203,18 @@ def test_equity_stream_restarts_accounts_from_stored_curve(spark, src, tmp_path)
             assert g[k][c] == pytest.approx(r[c], rel=1e-9), (k, c)
     curve = K.read_current(spark, os.path.join(out, "curve"), live="portfolio_value")
     assert curve.count() == acc.count()
+
+
+def test_only_rows_that_new_results_may_replace_are_found(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.sql(
+        "select symbol, '1h' as interval, timestamp_ntz'2024-01-31 22:00' + make_interval(0, 0, 0, 0, id) as open_time, "
+        "if(id = 3, null, 'buy') as signal, 0L as _epoch from range(5) cross join values ('A'), ('B'), ('C') as t(symbol)"
+    )
+    K.upsert(rows, table, ("symbol", "interval", "open_time"), ("_epoch",), SB._state_part())
+    since = spark.sql("select 'A' as symbol, '1h' as interval, timestamp_ntz'2024-02-01 00:00' as _since")
+    whole = spark.sql("select 'B' as symbol, '1h' as interval")
+    found = [(r.symbol, r.open_time.hour) for r in SB.replaceable_rows(spark, table, since, whole, "signal").collect()]
+    assert sorted(found) == [("A", 0), ("A", 2), ("B", 0), ("B", 2), ("B", 22), ("B", 23)]
+    none = SB.replaceable_rows(spark, table, since.limit(0), whole.limit(0), "signal")
+    assert none.isEmpty()
