@@ -21,6 +21,9 @@ STRATEGIES = ("crossover", "momentum", "cyclic")
 # Scores closer together than this, relatively, count as equal.
 EQUAL_SCORES = 1e-9
 
+# Parameter sets followed side by side in one pass: bounds the width of a row.
+SETS_PER_PASS = 32
+
 
 def check_grid(grid: DataFrame) -> DataFrame:
     """Give every grid row a verdict: the first failing check, else 'ok'.
@@ -109,12 +112,38 @@ def crossover_accounts(
     return parts
 
 
+def crossover_ends(series: DataFrame, rows: Sequence[dict], keys: Sequence[str] = BAR_KEYS) -> list[DataFrame]:
+    """Where the crossover account of each (grid row, series) ends, in one table per pass over the bars.
+
+    Rows sharing a feature window share one prepared table.  A pass follows up to
+    ``SETS_PER_PASS`` parameter sets side by side, so bars are not copied per set.
+    """
+    keys = list(keys)
+    parts = []
+    for fw in sorted({int(r["feature_window"]) for r in rows}):
+        same = [r for r in rows if int(r["feature_window"]) == fw]
+        prep = FE.prepared_rows(series, fw, keys).select(*keys, "step", "close")
+        for rs in (same[i : i + SETS_PER_PASS] for i in range(0, len(same), SETS_PER_PASS)):
+            pairs = [(int(r["short_window"]), int(r["long_window"])) for r in rs]
+            sizes = sorted({n for pair in pairs for n in pair})
+            df = S.with_neighbours(prep, "step", chunk_rows(series.sparkSession), behind=max(sizes) + 1)
+            w = S.chunk_window(keys, "step")
+            df = df.withColumns({f"_ma{n}": S.full_frame(F.avg, F.col("close"), w, n) for n in sizes})
+            df = df.withColumns({f"_regime{i}": SG.regime(F.col(f"_ma{a}"), F.col(f"_ma{b}")) for i, (a, b) in enumerate(pairs)})
+            signals = {f"_signal{i}": SG.crossover(F.col(f"_regime{i}"), F.lag(f"_regime{i}").over(w)) for i in range(len(rs))}
+            df = S.own_rows(df.withColumns({"prev_close": F.lag("close").over(w), **signals}))
+            df = df.select(*keys, S.CHUNK, "step", "close", "prev_close", *signals)
+            ends = PF.account_ends(df, [action_target(F.col(c)) for c in signals], keys)
+            sets = F.array(*(F.struct(F.lit(r["grid_id"]).cast("bigint").alias("grid_id"), F.lit(float(r["initial_cash"])).alias("initial_cash")) for r in rs))
+            ends = ends.withColumn("_p", F.get(sets, F.col("account"))).select("*", "_p.*").drop("_p", "account")
+            parts.append(ends.withColumn("final_value", F.col("initial_cash") * F.col("growth")))
+    return parts
+
+
 def crossover_sweep(series: DataFrame, rows: Sequence[dict], keys: Sequence[str] = BAR_KEYS) -> DataFrame:
     """Final value and executed-trade count of the crossover strategy per (grid row, series)."""
-    trades = F.count_if(F.col("executed")).alias("n_trades")
-    parts = [a.groupBy("grid_id", *keys).agg(PF.final_value(), trades) for a in crossover_accounts(series, rows, keys)]
     schema = "grid_id bigint, symbol string, interval string, final_value double, n_trades bigint"
-    return _union(parts, series.sparkSession, schema)
+    return _union(crossover_ends(series, rows, keys), series.sparkSession, schema)
 
 
 def walk_forward(series: DataFrame, rows: Sequence[dict], cash: float = 1000.0) -> DataFrame:
@@ -150,16 +179,17 @@ def walk_forward(series: DataFrame, rows: Sequence[dict], cash: float = 1000.0)
 def momentum_sweep(series: DataFrame, rows: Sequence[dict], keys: Sequence[str] = BAR_KEYS) -> DataFrame:
     """Final value and directional accuracy of the lagged momentum strategy per (grid row, series)."""
     keys = list(keys)
-    gkeys = ["grid_id", *keys]
     spark = series.sparkSession
     parts = []
     for fw in sorted({int(r["feature_window"]) for r in rows}):
         rs = [r for r in rows if int(r["feature_window"]) == fw]
         sig = SG.signal_frame(FE.prepared_rows(series, fw, keys), keys=keys)
-        sig = sig.select(*keys, S.CHUNK, "step", "close", "prev_close", "returns", "lagged_signal", _params(rs).alias("_p"))
-        sig = sig.select("*", "_p.grid_id", "_p.initial_cash").drop("_p")
-        acct = PF.trade(sig, action_target(F.col("lagged_signal")), F.col("initial_cash"), keys=gkeys)
-        parts.append(SG.directional_scores(acct, gkeys, F.col("lagged_signal"), F.col("returns"), PF.final_value()))
+        sig = sig.select(*keys, S.CHUNK, "step", "close", "prev_close", "returns", "lagged_signal")
+        # The sets differ in their cash alone, so they share one account that starts from 1.
+        acct = PF.trade(sig, action_target(F.col("lagged_signal")), 1.0, keys=keys)
+        scores = SG.directional_scores(acct, keys, F.col("lagged_signal"), F.col("returns"), PF.final_value())
+        scores = scores.withColumn("_p", _params(rs)).select("*", "_p.grid_id", "_p.initial_cash")
+        parts.append(scores.withColumn("final_value", F.col("initial_cash") * F.col("final_value")))
     return _union(
         parts, spark,
         "grid_id bigint, symbol string, interval string, final_value double, correct bigint, total bigint, accuracy double",

@@ -30,23 +30,23 @@ from candlewick.session import materialize
 ACCOUNT_COLUMNS = ("position", "executed", "units", "cash", "portfolio_value")
 
 
+def _growth(prev_known: str, entering: int) -> Column:
+    """Growth of the account over a bar, if its chunk is entered flat (0) or long (1)."""
+    long_before = F.coalesce(F.col(prev_known), F.lit(entering)) == 1
+    ratio = F.try_divide(F.col("close"), F.col("prev_close"))
+    return F.when(F.col("prev_close").isNotNull() & long_before, ratio).otherwise(F.lit(1.0))
+
+
 def _account_scan(df: DataFrame, keys: Sequence[str], order: str, target: Column):
     keys = list(keys)
     w = S.chunk_window(keys, order)
     run = w.rowsBetween(Window.unboundedPreceding, 0)
-    close, prev_close = F.col("close"), F.col("prev_close")
     df = df.withColumn("_target", target)
     df = df.withColumn("_known", F.last("_target", ignorenulls=True).over(run))
     df = df.withColumn("_prev_known", F.lag("_known").over(w))
 
-    def growth(entering: int) -> Column:
-        long_before = F.coalesce(F.col("_prev_known"), F.lit(entering)) == 1
-        return F.when(prev_close.isNotNull() & long_before, F.try_divide(close, prev_close)).otherwise(
-            F.lit(1.0)
-        )
-
-    df = df.withColumn("_r0", F.product(growth(0)).over(run)).withColumn(
-        "_r1", F.product(growth(1)).over(run)
+    df = df.withColumn("_r0", F.product(_growth("_prev_known", 0)).over(run)).withColumn(
+        "_r1", F.product(_growth("_prev_known", 1)).over(run)
     )
     df = materialize(df)
     summ = df.groupBy(*keys, S.CHUNK).agg(
@@ -102,6 +102,60 @@ def trade(
     )
 
 
+def account_ends(
+    df: DataFrame,
+    targets: Sequence[Column],
+    keys: Sequence[str] = ("symbol", "interval"),
+    order: str = "step",
+) -> DataFrame:
+    """Where the accounts of several strategies end, from one pass over the bars.
+
+    ``df`` and each of ``targets`` are as for ``trade``, and so are the accounts.
+    Bars are neither copied per strategy nor written: each chunk hands on a
+    single row.  Returns ``keys``, ``account`` (position in ``targets``),
+    ``growth`` (final value per unit of starting cash) and ``n_trades``.
+    """
+    keys = list(keys)
+    w = S.chunk_window(keys, order)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    each = range(len(targets))
+
+    def trades(i: int, entering: int) -> Column:
+        known, prev_known = (F.coalesce(F.col(f"{c}{i}"), F.lit(entering)) for c in ("_known", "_prev_known"))
+        return F.count(F.when(known != prev_known, 1)).over(run)
+
+    df = df.withColumns({f"_target{i}": t for i, t in enumerate(targets)})
+    df = df.withColumns({f"_known{i}": F.last(f"_target{i}", ignorenulls=True).over(run) for i in each})
+    df = df.withColumns({f"_prev_known{i}": F.lag(f"_known{i}").over(w) for i in each})
+    scans = {"_min_close": F.min("close").over(run), "_next": F.lead(order).over(w)}
+    for i in each:
+        for e in (0, 1):
+            scans |= {f"_r{e}_{i}": F.product(_growth(f"_prev_known{i}", e)).over(run), f"_n{e}_{i}": trades(i, e)}
+    states = [
+        F.struct(
+            F.lit(i).alias("account"), F.col(f"_known{i}").alias("_known"),
+            *(F.col(f"{c}_{i}").alias(c) for c in ("_r0", "_r1", "_n0", "_n1")),
+        )
+        for i in each
+    ]
+    ends = df.withColumns(scans).filter("_next is null")
+    ends = ends.select(*keys, order, "_min_close", F.explode(F.array(*states)).alias("_s")).select("*", "_s.*").drop("_s")
+
+    # A few rows per account from here on: one for each chunk of its series.
+    account = Window.partitionBy(*keys, "account")
+    before = account.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.withColumn("_long", F.coalesce(F.last("_known", ignorenulls=True).over(before), F.lit(0)) == 1)
+    for c in ("_r", "_n"):
+        ends = ends.withColumn(c, F.when(F.col("_long"), F.col(f"{c}1")).otherwise(F.col(f"{c}0")))
+    ends = ends.select(
+        *keys, "account", order, (F.min("_min_close").over(account) > 0).alias("_series_ok"),
+        (F.coalesce(F.product("_r").over(before), F.lit(1.0)) * F.col("_r")).alias("growth"),
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.col("_n")).alias("n_trades"),
+    )
+    last = F.max_by(F.struct("growth", "n_trades"), order).alias("_last")
+    return ends.filter("_series_ok").groupBy(*keys, "account").agg(last).select(*keys, "account", "_last.*")
+
+
 def rejected_series(
     prepared: DataFrame, keys: Sequence[str] = ("symbol", "interval"), time_col: str = "open_time"
 ) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
+from candlewick.operators import grid as G
 from candlewick.plans import sweeps as PW
+from candlewick.session import checkpoint_dir
 
 import brute
 from test_bar_pipeline import _compare
@@ -77,3 +80,24 @@ def test_momentum_sweep(spark, case):
             want.append(dict(grid_id=g.grid_id, symbol=sym, interval=itv, final_value=acc[-1]["portfolio_value"],
                              correct=correct, total=len(calls), accuracy=correct / len(calls) if calls else 0.0))
     _compare(got, want, ["grid_id", "symbol", "interval"], ["final_value", "correct", "total", "accuracy"])
+
+
+def _written(spark, tmp_path, sweep, rows):
+    """Bytes that a sweep of 3000 bars leaves in the checkpoint folder."""
+    spark.range(3000).selectExpr(
+        "'A' AS symbol", "'1h' AS interval", "timestamp_ntz '2024-01-01' + make_interval(0, 0, 0, 0, id) AS open_time",
+        "100 + 20 * sin(id / 9) AS close",
+    ).write.mode("overwrite").parquet(str(tmp_path / "series"))
+    folder = spark.sparkContext._jsc.sc().getCheckpointDir().get().removeprefix("file:")
+    size = lambda: sum(f.stat().st_size for f in Path(folder).rglob("*") if f.is_file())
+    before = size()
+    found = sweep(spark.read.parquet(str(tmp_path / "series")), rows)
+    assert found.count() == len(rows)
+    return size() - before
+
+
+@pytest.mark.parametrize("sweep", [G.crossover_sweep, G.momentum_sweep])
+def test_bars_are_not_written_again_for_each_parameter_set(spark, tmp_path, sweep):
+    checkpoint_dir(spark)
+    rows = [dict(grid_id=i, feature_window=5, short_window=2 + i, long_window=30, initial_cash=100.0 + i) for i in range(20)]
+    assert _written(spark, tmp_path, sweep, rows) < 1.5 * _written(spark, tmp_path, sweep, rows[:1])
