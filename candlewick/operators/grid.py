@@ -69,60 +69,20 @@ def _params(rows: Sequence[dict]) -> Column:
     return F.explode(F.from_json(F.lit(json.dumps(sets)), schema))
 
 
-def _pick(size: Column, sizes: Sequence[int], prefix: str) -> Column:
-    out = F.lit(None).cast("double")
-    for n in sorted(set(sizes)):
-        out = F.when(size == n, F.col(f"{prefix}{n}")).otherwise(out)
-    return out
-
-
-def crossover_accounts(
-    series: DataFrame, rows: Sequence[dict], keys: Sequence[str] = BAR_KEYS, shown: Sequence[str] = ()
+def crossover_ends(
+    series: DataFrame, rows: Sequence[dict], keys: Sequence[str] = BAR_KEYS, month: str | None = None
 ) -> list[DataFrame]:
-    """Account rows of the crossover strategy per (grid row, series), one table per feature window.
-
-    Rows sharing a feature window share one prepared table.  Moving averages
-    of every window size in the list are computed in one window pass; each
-    row is then copied once per parameter set, so all sets are traded in one
-    job keyed by ``grid_id``.  Of the series' other columns only ``shown`` stay.
-    """
-    keys = list(keys)
-    gkeys = ["grid_id", *keys]
-    spark = series.sparkSession
-    parts = []
-    for fw in sorted({int(r["feature_window"]) for r in rows}):
-        rs = [r for r in rows if int(r["feature_window"]) == fw]
-        sizes = sorted({int(r["short_window"]) for r in rs} | {int(r["long_window"]) for r in rs})
-        prep = FE.prepared_rows(series, fw, keys)
-        df = S.with_neighbours(prep, "step", chunk_rows(spark), behind=max(sizes) + 1)
-        w = S.chunk_window(keys, "step")
-        for n in sizes:
-            df = df.withColumn(f"_ma{n}", S.full_frame(F.avg, F.col("close"), w, n))
-        df = df.withColumn("prev_close", F.lag("close").over(w))
-        df = df.drop(*({"open_time", "returns", "rolling_mean", "rolling_std"} - set(shown)))
-        df = df.withColumn("_p", _params(rs)).select("*", "_p.*").drop("_p")
-        df = df.withColumn("short_ma", _pick(F.col("short_window"), sizes, "_ma")).withColumn(
-            "long_ma", _pick(F.col("long_window"), sizes, "_ma")
-        )
-        gw = S.chunk_window(gkeys, "step")
-        df = df.withColumn("regime", SG.regime(F.col("short_ma"), F.col("long_ma")))
-        df = df.withColumn("signal", SG.crossover(F.col("regime"), F.lag("regime").over(gw)))
-        df = S.own_rows(df).select(*gkeys, S.CHUNK, "step", "close", "prev_close", "signal", "initial_cash", *shown)
-        parts.append(PF.trade(df, action_target(F.col("signal")), F.col("initial_cash"), keys=gkeys))
-    return parts
-
-
-def crossover_ends(series: DataFrame, rows: Sequence[dict], keys: Sequence[str] = BAR_KEYS) -> list[DataFrame]:
     """Where the crossover account of each (grid row, series) ends, in one table per pass over the bars.
 
     Rows sharing a feature window share one prepared table.  A pass follows up to
     ``SETS_PER_PASS`` parameter sets side by side, so bars are not copied per set.
+    With ``month``, a column of that name holds the month, and each month's end has a row.
     """
-    keys = list(keys)
+    keys, months = list(keys), {month: F.trunc(F.to_date("open_time"), "month")} if month else {}
     parts = []
     for fw in sorted({int(r["feature_window"]) for r in rows}):
         same = [r for r in rows if int(r["feature_window"]) == fw]
-        prep = FE.prepared_rows(series, fw, keys).select(*keys, "step", "close")
+        prep = FE.prepared_rows(series, fw, keys).withColumns(months).select(*keys, *months, "step", "close")
         for rs in (same[i : i + SETS_PER_PASS] for i in range(0, len(same), SETS_PER_PASS)):
             pairs = [(int(r["short_window"]), int(r["long_window"])) for r in rs]
             sizes = sorted({n for pair in pairs for n in pair})
@@ -132,8 +92,8 @@ def crossover_ends(series: DataFrame, rows: Sequence[dict], keys: Sequence[str]
             df = df.withColumns({f"_regime{i}": SG.regime(F.col(f"_ma{a}"), F.col(f"_ma{b}")) for i, (a, b) in enumerate(pairs)})
             signals = {f"_signal{i}": SG.crossover(F.col(f"_regime{i}"), F.lag(f"_regime{i}").over(w)) for i in range(len(rs))}
             df = S.own_rows(df.withColumns({"prev_close": F.lag("close").over(w), **signals}))
-            df = df.select(*keys, S.CHUNK, "step", "close", "prev_close", *signals)
-            ends = PF.account_ends(df, [action_target(F.col(c)) for c in signals], keys)
+            df = df.select(*keys, *months, S.CHUNK, "step", "close", "prev_close", *signals)
+            ends = PF.account_ends(df, [action_target(F.col(c)) for c in signals], keys, period=month)
             sets = F.array(*(F.struct(F.lit(r["grid_id"]).cast("bigint").alias("grid_id"), F.lit(float(r["initial_cash"])).alias("initial_cash")) for r in rs))
             ends = ends.withColumn("_p", F.get(sets, F.col("account"))).select("*", "_p.*").drop("_p", "account")
             parts.append(ends.withColumn("final_value", F.col("initial_cash") * F.col("growth")))
@@ -152,11 +112,8 @@ def walk_forward(series: DataFrame, rows: Sequence[dict], cash: float = 1000.0)
     An account takes part in a month if it has rows both in and before it.  Equal scores
     go to the smallest ``grid_id``.  ``value`` follows the chosen accounts from ``cash`` on.
     """
-    month = F.trunc(F.to_date("open_time"), "month").alias("month")
-    accounts = crossover_accounts(series, rows, shown=("open_time",))
-    parts = [a.groupBy("grid_id", *BAR_KEYS, month, "initial_cash").agg(PF.final_value()) for a in accounts]
     schema = "grid_id bigint, symbol string, interval string, month date, initial_cash double, final_value double"
-    ends = _union(parts, series.sparkSession, schema)
+    ends = _union(crossover_ends(series, rows, month="month"), series.sparkSession, schema)
     before = F.lag("final_value").over(Window.partitionBy("grid_id", *BAR_KEYS).orderBy("month"))
     account = F.struct(
         "grid_id", (F.col("_before") / F.col("initial_cash")).alias("score"),

@@ -19,6 +19,8 @@ scanned per series picks the right one and the growth carried in.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,15 +109,18 @@ def account_ends(
     targets: Sequence[Column],
     keys: Sequence[str] = ("symbol", "interval"),
     order: str = "step",
+    period: str | None = None,
 ) -> DataFrame:
     """Where the accounts of several strategies end, from one pass over the bars.
 
     ``df`` and each of ``targets`` are as for ``trade``, and so are the accounts.
     Bars are neither copied per strategy nor written: each chunk hands on a
     single row.  Returns ``keys``, ``account`` (position in ``targets``),
-    ``growth`` (final value per unit of starting cash) and ``n_trades``.
+    ``growth`` (final value per unit of starting cash) and ``n_trades``.  With
+    ``period``, a column that never falls along a series, there is a row for the
+    end of each period too, counted from the start of the series.
     """
-    keys = list(keys)
+    keys, periods = list(keys), [period] if period else []
     w = S.chunk_window(keys, order)
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     each = range(len(targets))
@@ -127,7 +132,7 @@ def account_ends(
     df = df.withColumns({f"_target{i}": t for i, t in enumerate(targets)})
     df = df.withColumns({f"_known{i}": F.last(f"_target{i}", ignorenulls=True).over(run) for i in each})
     df = df.withColumns({f"_prev_known{i}": F.lag(f"_known{i}").over(w) for i in each})
-    scans = {"_min_close": F.min("close").over(run), "_next": F.lead(order).over(w)}
+    scans = {"_min_close": F.min("close").over(run), "_next": F.lead(F.struct(order, *periods)).over(w)}
     for i in each:
         for e in (0, 1):
             scans |= {f"_r{e}_{i}": F.product(_growth(f"_prev_known{i}", e)).over(run), f"_n{e}_{i}": trades(i, e)}
@@ -138,22 +143,25 @@ def account_ends(
         )
         for i in each
     ]
-    ends = df.withColumns(scans).filter("_next is null")
-    ends = ends.select(*keys, order, "_min_close", F.explode(F.array(*states)).alias("_s")).select("*", "_s.*").drop("_s")
+    closes = F.col("_next").isNull()
+    changes = [~F.col(f"_next.{p}").eqNullSafe(F.col(p)) for p in periods]
+    ends = df.withColumns(scans).filter(reduce(or_, changes, closes)).withColumn("_closes", closes)
+    ends = ends.select(*keys, *periods, order, "_min_close", "_closes", F.explode(F.array(*states)).alias("_s")).select("*", "_s.*").drop("_s")
 
-    # A few rows per account from here on: one for each chunk of its series.
+    # A few rows per account from here on.  Only those that close a chunk hand their state on.
     account = Window.partitionBy(*keys, "account")
     before = account.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ends = ends.withColumn("_long", F.coalesce(F.last("_known", ignorenulls=True).over(before), F.lit(0)) == 1)
+    ends = ends.withColumn("_long", F.coalesce(F.last(F.when(F.col("_closes"), F.col("_known")), ignorenulls=True).over(before), F.lit(0)) == 1)
     for c in ("_r", "_n"):
         ends = ends.withColumn(c, F.when(F.col("_long"), F.col(f"{c}1")).otherwise(F.col(f"{c}0")))
     ends = ends.select(
-        *keys, "account", order, (F.min("_min_close").over(account) > 0).alias("_series_ok"),
-        (F.coalesce(F.product("_r").over(before), F.lit(1.0)) * F.col("_r")).alias("growth"),
-        (F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.col("_n")).alias("n_trades"),
+        *keys, *periods, "account", order, (F.min("_min_close").over(account) > 0).alias("_series_ok"),
+        (F.coalesce(F.product(F.when(F.col("_closes"), F.col("_r"))).over(before), F.lit(1.0)) * F.col("_r")).alias("growth"),
+        (F.coalesce(F.sum(F.when(F.col("_closes"), F.col("_n"))).over(before), F.lit(0)) + F.col("_n")).alias("n_trades"),
     )
     last = F.max_by(F.struct("growth", "n_trades"), order).alias("_last")
-    return ends.filter("_series_ok").groupBy(*keys, "account").agg(last).select(*keys, "account", "_last.*")
+    by = [*keys, *periods, "account"]
+    return ends.filter("_series_ok").groupBy(*by).agg(last).select(*by, "_last.*")
 
 
 def rejected_series(

@@ -82,7 +82,7 @@ def test_momentum_sweep(spark, case):
     _compare(got, want, ["grid_id", "symbol", "interval"], ["final_value", "correct", "total", "accuracy"])
 
 
-def _written(spark, tmp_path, sweep, rows):
+def _written(spark, tmp_path, sweep, rows, found_rows):
     """Bytes that a sweep of 3000 bars leaves in the checkpoint folder."""
     spark.range(3000).selectExpr(
         "'A' AS symbol", "'1h' AS interval", "timestamp_ntz '2024-01-01' + make_interval(0, 0, 0, 0, id) AS open_time",
@@ -92,12 +92,14 @@ def _written(spark, tmp_path, sweep, rows):
     size = lambda: sum(f.stat().st_size for f in Path(folder).rglob("*") if f.is_file())
     before = size()
     found = sweep(spark.read.parquet(str(tmp_path / "series")), rows)
-    assert found.count() == len(rows)
+    assert found.count() == found_rows
     return size() - before
 
 
-@pytest.mark.parametrize("sweep", [G.crossover_sweep, G.momentum_sweep])
+@pytest.mark.parametrize("sweep", [G.crossover_sweep, G.momentum_sweep, G.walk_forward])
 def test_bars_are_not_written_again_for_each_parameter_set(spark, tmp_path, sweep):
     checkpoint_dir(spark)
     rows = [dict(grid_id=i, feature_window=5, short_window=2 + i, long_window=30, initial_cash=100.0 + i) for i in range(20)]
-    assert _written(spark, tmp_path, sweep, rows) < 1.5 * _written(spark, tmp_path, sweep, rows[:1])
+    # 3000 hours from January on end in May: four months with results before them.
+    many, one = (4, 4) if sweep is G.walk_forward else (20, 1)
+    assert _written(spark, tmp_path, sweep, rows, many) < 1.5 * _written(spark, tmp_path, sweep, rows[:1], one)
