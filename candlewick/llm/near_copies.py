@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import connected_components
-from candlewick.llm.stored import spread_join, stored
+from candlewick.llm.stored import spread_join, stored, stored_alone
 from candlewick.llm.words import mix, read_words, releasing, run_hashes, text_slices
 
 SHINGLE_WORDS = 5
@@ -155,13 +155,15 @@ def candidate_pairs(sketches: DataFrame, found: DataFrame, share: int = SHARE) -
         pairs = new if pairs is None else pairs.union(new)
         if large.isEmpty():
             return pairs.distinct()
-        shared = large.groupBy("doc_id").agg(F.sum("size").alias("shared"))
-        hubs = large.join(shared, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("shared", "doc_id")).alias("hub"))
+        # One row per document, however many buckets it is in.
+        own = large.groupBy("doc_id").agg(F.collect_list(F.struct("band", "bucket")).alias("in"), F.sum("size").alias("shared"))
+        hubs = own.select("doc_id", "shared", F.explode("in.bucket").alias("bucket")).groupBy("bucket").agg(F.max_by("doc_id", F.struct("shared", "doc_id")).alias("hub"))
         starred = spread_join(large, hubs, ["bucket"])
         pairs = pairs.union(starred.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).filter("a < b"))
         if width == bands:
             return pairs.distinct()
-        members = large.select("doc_id", "band").join(sketches.select("doc_id", "registers"), "doc_id")
+        members = own.select("doc_id", "in").join(sketches.select("doc_id", "registers"), "doc_id")
+        members = members.select("doc_id", "registers", F.explode("in.band").alias("band"))
         width = min(2 * width, bands)
         found = stored(_buckets(members, width), "buckets")
 
@@ -227,8 +229,9 @@ def families(buckets: DataFrame, components: DataFrame) -> DataFrame:
     Buckets with a component in common are one family.  All but the members of a
     family's largest component are probes: every pair of different components has one.
     """
-    large = buckets.filter(F.col("size") > SMALL_BUCKET).select("doc_id", "bucket")
-    rows = stored(large.join(components.select("doc_id", "n_shingles", "component"), "doc_id"), "members")
+    large = buckets.filter(F.col("size") > SMALL_BUCKET).groupBy("doc_id").agg(F.collect_list("bucket").alias("in"))
+    rows = large.join(components.select("doc_id", "n_shingles", "component"), "doc_id")
+    rows = stored(rows.select("doc_id", "n_shingles", "component", F.explode("in").alias("bucket")), "members")
     ends = rows.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
     rows = spread_join(rows, ends.filter("first != last").select("bucket", "first"), ["bucket"]).filter("first is not null")
     rows = stored(rows.select("doc_id", "n_shingles", "component", "first").distinct(), "mixed")
@@ -354,8 +357,8 @@ def _repeated_ids(sketches: DataFrame, classes: DataFrame) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, share: int = SHARE) -> DataFrame:
     """The rows of `docs` without near duplicates: the smallest doc_id of each group stays."""
-    dropped = group(docs, share).filter("not kept").select("doc_id").distinct()
-    return docs.join(stored(dropped, "verdicts"), "doc_id", "left_anti").select(*docs.columns)
+    dropped = stored_alone(lambda: group(docs, share).filter("not kept").select("doc_id").distinct(), "verdicts")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

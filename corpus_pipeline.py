@@ -7,10 +7,12 @@ need Python set the session's size of the batches sent there to a few megabytes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.llm import exact_copies, host_quality, near_copies, packing, repeated_passages
-from candlewick.llm.stored import small_batches, stored
+from candlewick.llm.stored import small_batches, stored_alone
 from candlewick.llm.word_encoder import tokenizer_file
 
 #: Shingles in common, in hundredths of all shingles of two documents, from which training keeps only one of them.
@@ -56,8 +58,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply all stages to the documents table; each stage's result is written before the next reads it."""
+    """Apply all stages to the documents table; each stage's result is written before the next reads it, and only that stays."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables), name.replace(" ", "-"))
+        docs = stored_alone(partial(stage, spark, docs, tables), name.replace(" ", "-"))
     return docs

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.llm import near_copies
 from candlewick.llm.components import connected_components
+from candlewick.session import checkpoint_dir
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -148,3 +151,31 @@ def test_dropping_near_copies_keeps_the_first_and_all_columns(spark, documents):
     assert found.columns == docs.columns
     assert sorted(str(r.doc_id) for r in found.collect()) == ["3", "9", "None"]
     assert near_copies.drop_near_copies(documents([])).count() == 0
+
+
+def test_only_the_verdicts_stay_on_disk(spark, documents):
+    text = " ".join(f"w{i}" for i in range(200))
+    docs = documents([(i, f"{text} {i}") for i in range(40)])
+    folder = Path(checkpoint_dir(spark).removeprefix("file:")) / "candlewick"
+    before = set(folder.glob("*"))
+    assert [r.doc_id for r in near_copies.drop_near_copies(docs).collect()] == [0]
+    assert [f.name.split("-")[0] for f in set(folder.glob("*")) - before] == ["verdicts"]
+
+
+def test_a_document_in_many_large_buckets_is_joined_once(spark, documents, monkeypatch):
+    """40 like texts share nearly all buckets; each is one row when it meets its registers."""
+    text = " ".join(f"w{i}" for i in range(400))
+    sketches = near_copies.sketch(documents([(i, f"{text} {i}") for i in range(40)])).persist()
+    buckets = near_copies.band_buckets(sketches).persist()
+    assert buckets.filter(F.col("size") > near_copies.SMALL_BUCKET).count() > 400
+    joined, join = [], type(sketches).join
+
+    def counted(self, other, on=None, how=None):
+        found = join(self, other, on, how)
+        if on == "doc_id":
+            joined.append(found.count())
+        return found
+
+    monkeypatch.setattr(type(sketches), "join", counted)
+    near_copies.candidate_pairs(sketches, buckets).count()
+    assert joined and max(joined) <= 40
